@@ -98,54 +98,59 @@ def neighbour_lists(distances: DataFrame, m: int) -> DataFrame:
                     F.transform("_nb", lambda e: e["distance"]).alias("neighbour_dists")))
 
 
-MATCH_SCHEMA = T.StructType([
-    T.StructField("group_size", T.IntegerType()),
-    T.StructField("iteration", T.IntegerType()),
-    T.StructField("arm1_store", T.LongType()),
-    T.StructField("matched_store", T.LongType()),
-    T.StructField("distance", T.DoubleType()),
-])
-
-
-def _greedy_match(trial: pd.DataFrame) -> pd.DataFrame:
-    """Greedy matching inside one trial (one group of arm-1 stores).
-
-    Arm-1 stores, in ascending id, each take their nearest store that is
-    neither in arm 1 nor taken earlier. Each neighbour list holds at least
-    2k - 1 entries, and at most 2k - 2 of them can be unavailable, so the
-    first available entry always exists.
-    """
-    trial = trial.sort_values("arm1_store")
-    used = set(trial["arm1_store"].tolist())
-    matched, dists = [], []
-    for ids, far in zip(trial["neighbour_ids"], trial["neighbour_dists"]):
-        for other, distance in zip(ids, far):
-            if other not in used:
-                used.add(other)
-                matched.append(int(other))
-                dists.append(float(distance))
-                break
-        else:
-            raise ValueError("neighbour list too short for greedy matching")
-    return pd.DataFrame({
-        "group_size": trial["group_size"].astype("int32").to_numpy(),
-        "iteration": trial["iteration"].astype("int32").to_numpy(),
-        "arm1_store": trial["arm1_store"].astype("int64").to_numpy(),
-        "matched_store": pd.array(matched, dtype="int64"),
-        "distance": pd.array(dists, dtype="float64"),
-    })
-
-
 def greedy_matching(arm1: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Match every trial's arm-1 stores greedily to control stores.
 
     ``arm1`` has ``group_size, iteration, store_id``; ``neighbours`` comes from
-    ``neighbour_lists`` with at least 2k - 1 entries per store. Trials are
-    independent, so they run in parallel, one pandas group per trial; the
-    sequential choice inside a trial is the part Spark's column functions
-    cannot express efficiently.
+    ``neighbour_lists``, every store with the same number m >= 2k - 1 of
+    entries. Each trial becomes one row: its arm-1 ids in ascending order and
+    their neighbour lists flattened with stride m (k * m ids, bounded by the
+    store count). Trials are independent, so the rows are processed in parallel;
+    the sequential choice inside a trial, which Spark's column functions cannot
+    express efficiently, runs in an Arrow-batched pandas UDF that returns the
+    chosen positions. Ids and distances are then picked by position on the JVM.
+
+    The UDF is nested and uses only pandas, so it travels with the task and
+    workers need nothing from this package.
     """
-    joined = arm1.join(neighbours, "store_id").select(
-        "group_size", "iteration", F.col("store_id").alias("arm1_store"), "neighbour_ids",
-        "neighbour_dists")
-    return joined.groupBy("group_size", "iteration").applyInPandas(_greedy_match, MATCH_SCHEMA)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def greedy_positions(arm1_ids: pd.Series, flat_ids: pd.Series, stride: pd.Series) -> pd.Series:
+        # Arm-1 stores, in ascending id, each take their nearest store that is
+        # neither in arm 1 nor taken earlier. A list of 2k - 1 neighbours has at
+        # most 2k - 2 unavailable entries, so an available one always exists.
+        chosen = []
+        for ids, flat, m in zip(arm1_ids, flat_ids, stride):
+            used = set(ids.tolist())
+            positions = []
+            for i in range(len(ids)):
+                for j in range(i * m, (i + 1) * m):
+                    other = flat[j]
+                    if other not in used:
+                        used.add(other)
+                        positions.append(j)
+                        break
+                else:
+                    raise ValueError("neighbour list too short for greedy matching")
+            chosen.append(positions)
+        return pd.Series(chosen)
+
+    trials = (arm1.join(neighbours, "store_id")
+              .groupBy("group_size", "iteration")
+              .agg(F.array_sort(F.collect_list(F.struct("store_id", "neighbour_ids", "neighbour_dists")))
+                   .alias("_t")))
+    trials = trials.select(
+        "group_size", "iteration",
+        F.transform("_t", lambda x: x["store_id"]).alias("_arm1"),
+        F.flatten(F.transform("_t", lambda x: x["neighbour_ids"])).alias("_ids"),
+        F.flatten(F.transform("_t", lambda x: x["neighbour_dists"])).alias("_dists"),
+    ).withColumn("_pos", greedy_positions(
+        "_arm1", "_ids", (F.size(F.col("_ids")) / F.size(F.col("_arm1"))).cast("int")))
+    pairs = trials.select("group_size", "iteration", "_ids", "_dists",
+                          F.explode(F.arrays_zip(F.col("_arm1").alias("a"), F.col("_pos").alias("p"))).alias("_z"))
+    return pairs.select(
+        F.col("group_size").cast("int").alias("group_size"),
+        F.col("iteration").cast("int").alias("iteration"),
+        F.col("_z.a").alias("arm1_store"),
+        F.element_at("_ids", F.col("_z.p") + 1).alias("matched_store"),
+        F.element_at("_dists", F.col("_z.p") + 1).alias("distance"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ from tillroll.plans.store_panel import (
     PANEL_WEEKS,
     build_store_week_panel,
 )
+from tillroll.session import checkpoint_root
 from tillroll.sources import read_from_folder, read_table, write_parquet
 
 # Default design: group sizes, trials per size, seed and the designs compared.
@@ -81,10 +83,13 @@ class AADesign:
 
 
 class AATrials:
-    """Every intermediate table of one A/A comparison, built lazily from the panel.
+    """Every intermediate table of one A/A comparison, built from the panel.
 
-    The panel's store count is read once, to decide which sizes are feasible
-    (2k <= N) and how deep the neighbour lists must be.
+    The panel, the draws and the neighbour lists are small and feed several
+    branches, so each is materialised once with a reliable checkpoint (in
+    ``spark.checkpoint.dir``), which also cuts the lineage back to the receipt
+    scan. The panel's store count decides which sizes are feasible (2k <= N)
+    and how deep the neighbour lists must be.
     """
 
     def __init__(self, panel: DataFrame, design: AADesign, check_complete: bool = False):
@@ -94,17 +99,22 @@ class AATrials:
             panel = panel.withColumn("total_rto", F.when(
                 F.col("total_rto").isNull(), F.raise_error(F.lit(PANEL_INCOMPLETE))
             ).otherwise(F.col("total_rto")).cast("decimal(28,2)"))
-        self.panel = panel
-        self.units = panel.select("store_id").distinct()
+        checkpoint_root(panel.sparkSession)
+        self.panel = panel.checkpoint()
+        self.units = self.panel.select("store_id").distinct()
         self.n_units = self.units.count()
         self.sizes = feasible_sizes(self.n_units, design.sizes)
 
     def grid(self) -> DataFrame:
         return trial_grid(self.units, self.design.methods, self.design.sizes, self.design.iterations)
 
-    def draws(self) -> DataFrame:
+    @cached_property
+    def _draws(self) -> DataFrame:
         return ranked_draws(self.units, design_specs(self.design.methods, self.sizes),
-                            self.design.iterations, self.design.seed)
+                            self.design.iterations, self.design.seed).checkpoint()
+
+    def draws(self) -> DataFrame:
+        return self._draws
 
     def sampled(self) -> DataFrame:
         return sampled_units(self.draws())
@@ -115,16 +125,21 @@ class AATrials:
     def matrix(self) -> DataFrame:
         return require_complete(panel_matrix(self.panel, period_weeks(self.design.start, self.design.end)))
 
+    def _nearest_sizes(self) -> list[int]:
+        return self.sizes if "nearest" in self.design.methods else []
+
+    @cached_property
+    def _neighbours(self) -> DataFrame:
+        depth = min(2 * max(self._nearest_sizes()) - 1, self.n_units - 1)
+        return neighbour_lists(pair_distances(self.matrix()), depth).checkpoint()
+
     def matches(self) -> DataFrame:
-        nearest_sizes = self.sizes if "nearest" in self.design.methods else []
-        if not nearest_sizes:
+        if not self._nearest_sizes():
             return self.panel.sparkSession.createDataFrame(
                 [], "group_size int, iteration int, arm1_store bigint, matched_store bigint, distance double")
-        depth = min(2 * max(nearest_sizes) - 1, self.n_units - 1)
-        neighbours = neighbour_lists(pair_distances(self.matrix()), depth)
         arm1 = self.sampled().where(F.col("method") == "nearest").select(
             "group_size", "iteration", "store_id")
-        return greedy_matching(arm1, neighbours)
+        return greedy_matching(arm1, self._neighbours)
 
     def membership(self) -> DataFrame:
         return arm_membership(self.random_arms(), self.matches())
