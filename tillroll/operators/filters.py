@@ -56,12 +56,12 @@ def stores_by_format(stores: DataFrame, formats: Iterable[str]) -> DataFrame:
         "store_id", "financial_unit_format_dk")
 
 
-def stores_by_format_subject(stores: DataFrame, unit_format: str, subject: int) -> DataFrame:
-    """Stores of one exact format code in one federal subject."""
-    return stores.where(
-        (F.col("financial_unit_format_dk") == F.lit(unit_format))
-        & (F.col("federal_subject_dk") == F.lit(subject))
-    ).select("store_id")
+def stores_by_format_subject(stores: DataFrame, unit_format: str, subject: int | None) -> DataFrame:
+    """Stores of one exact format code in one federal subject (``None``: any subject)."""
+    condition = F.col("financial_unit_format_dk") == F.lit(unit_format)
+    if subject is not None:
+        condition = condition & (F.col("federal_subject_dk") == F.lit(subject))
+    return stores.where(condition).select("store_id")
 
 
 def products_by_keyword(products: DataFrame, keyword: str) -> DataFrame:
