@@ -85,26 +85,61 @@ def active_cards(base: DataFrame, month_num: int) -> DataFrame:
     return card_month_activity(base).where(F.col("active_month_num") == F.lit(month_num)).select("zloyid")
 
 
-def customer_metrics(base: DataFrame, month_num: int, with_activity: bool = False) -> DataFrame:
-    """Spend, visits, distinct stores and regions and monthly averages per card.
-
-    Averages divide by ``month_num`` whatever the card's own months; the average
-    check is NULL when the card has no counted visit.
+def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
+    """Every card-level figure of the enriched loyalty receipts in one pass.
+
+    Each receipt row is expanded into four keyed rows (its store, weekday,
+    month and region) before the map-side aggregation, like grouping sets; one
+    aggregation per (card, kind, key) then one per card yield the metrics, the
+    month count and both favourites. The receipts are scanned once and
+    shuffled twice, and a cashier card that holds a few percent of all receipts
+    reaches each shuffle as a handful of partial rows per task.
+
+    Returns ``zloyid, total_rto, total_traffic, n_plants, avg_check,
+    avg_monthly_rto, avg_monthly_traffic, n_regions, most_freq_plant,
+    most_freq_weekday, active_month_num``. Averages divide by ``month_num``
+    whatever the card's own months; the average check is NULL without visits.
     """
-    total_rto = F.sum("rto").cast("decimal(28,2)")
-    traffic = F.sum("visits").cast("bigint")
-    aggs = [
+    null_long = F.lit(None).cast("bigint")
+    null_int = F.lit(None).cast("int")
+    null_str = F.lit(None).cast("string")
+    keyed = F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("plant").alias("k_plant"), null_int.alias("k_weekday"),
+                 null_int.alias("k_month"), null_str.alias("k_region")),
+        F.struct(F.lit(1).alias("kind"), null_long.alias("k_plant"), F.col("weekday").alias("k_weekday"),
+                 null_int.alias("k_month"), null_str.alias("k_region")),
+        F.struct(F.lit(2).alias("kind"), null_long.alias("k_plant"), null_int.alias("k_weekday"),
+                 F.col("month").alias("k_month"), null_str.alias("k_region")),
+        F.struct(F.lit(3).alias("kind"), null_long.alias("k_plant"), null_int.alias("k_weekday"),
+                 null_int.alias("k_month"), F.col("region_nm").alias("k_region")),
+    ))
+    keys = ["kind", "k_plant", "k_weekday", "k_month", "k_region"]
+    per_key = (enriched.select(CARD, "turnover_no_vat_amt", "rtl_txn_id", keyed.alias("_k"))
+               .select(CARD, "turnover_no_vat_amt", "rtl_txn_id", "_k.*")
+               .groupBy(CARD, *keys)
+               .agg(F.sum("turnover_no_vat_amt").alias("rto"), F.count("rtl_txn_id").alias("visits")))
+
+    def of(kind: int, col):
+        return F.when(F.col("kind") == kind, col)
+
+    def favourite(kind: int, value: str):
+        order = F.struct(-F.col("visits"), F.col(value).isNull(), F.col(value))
+        return F.min_by(of(kind, F.col(value)), of(kind, order))
+
+    total_rto = F.sum(of(0, F.col("rto"))).cast("decimal(28,2)")
+    traffic = F.coalesce(F.sum(of(0, F.col("visits"))), F.lit(0)).cast("bigint")
+    return per_key.groupBy(F.col(CARD).alias("zloyid")).agg(
         total_rto.alias("total_rto"),
         traffic.alias("total_traffic"),
-        F.count_distinct("plant").alias("n_plants"),
+        F.count(of(0, F.lit(1))).alias("n_plants"),
         safe_ratio(total_rto, traffic).alias("avg_check"),
         (total_rto.cast("double") / F.lit(float(month_num))).alias("avg_monthly_rto"),
         (traffic.cast("double") / F.lit(float(month_num))).alias("avg_monthly_traffic"),
-        F.count_distinct("region_nm").alias("n_regions"),
-    ]
-    if with_activity:
-        aggs.append(F.count_distinct("month").alias("active_month_num"))
-    return base.groupBy(F.col(CARD).alias("zloyid")).agg(*aggs)
+        F.count(of(3, F.col("k_region"))).alias("n_regions"),
+        favourite(0, "k_plant").alias("most_freq_plant"),
+        favourite(1, "k_weekday").alias("most_freq_weekday"),
+        F.count(of(2, F.lit(1))).alias("active_month_num"),
+    )
 
 
 def visit_counts(base: DataFrame, col: str) -> DataFrame:

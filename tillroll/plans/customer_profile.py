@@ -1,13 +1,13 @@
 """Loyal-customer profile: spend, visits, stores, regions, favourite store and
 weekday for loyalty cards used in every month of a year in one store format.
 
-Plan shape: the enriched receipts are combined once to one row per card, store,
-month and weekday (``card_base``), map-side first. Activity, metrics, visit
-counts and both favourites are all derived from that small table, so the
-receipts are scanned and joined to the stores once; Spark reuses the base
-exchange across the branches. The favourites are grouped ``min_by``
-aggregations rather than sorted windows, so a cashier card swiped for
-thousands of shoppers costs one partial row per task.
+Plan shape: the enriched receipts are scanned and joined to the (broadcast)
+stores once. ``card_summary`` expands each receipt into four keyed rows (store,
+weekday, month, region) before a map-side aggregation, then computes every
+card figure, the month count and both favourites in one aggregation per card:
+two shuffles in all. The favourites are grouped ``min_by`` aggregations rather
+than sorted windows, so a cashier card swiped for thousands of shoppers costs a
+few partial rows per task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillroll.operators.aggregates import (
     active_cards,
     card_base,
     card_month_activity,
-    customer_metrics,
+    card_summary,
     most_frequent_value,
     visit_counts,
 )
@@ -33,26 +33,24 @@ PROFILE_END = "2020-01-01"
 PROFILE_FORMAT = "D"
 PROFILE_MONTHS = 12
 
+METRIC_COLUMNS = ["zloyid", "total_rto", "total_traffic", "n_plants", "avg_check", "avg_monthly_rto",
+                  "avg_monthly_traffic", "n_regions"]
 PROFILE_COLUMNS = ["zloyid", "total_rto", "total_traffic", "n_plants", "avg_check",
                    "avg_monthly_rto", "avg_monthly_traffic", "n_regions", "most_freq_plant",
                    "most_freq_weekday"]
 
 
-def build_profile_from_base(base: DataFrame, month_num: int = PROFILE_MONTHS) -> DataFrame:
-    """The profile of active cards from the card base table."""
-    metrics = customer_metrics(base, month_num, with_activity=True).where(
-        F.col("active_month_num") == F.lit(month_num)).drop("active_month_num")
-    fav_plant = most_frequent_value(visit_counts(base, "plant"), "plant")
-    fav_weekday = most_frequent_value(visit_counts(base, "weekday"), "weekday")
-    return metrics.join(fav_plant, "zloyid").join(fav_weekday, "zloyid").select(*PROFILE_COLUMNS)
+def build_profile(enriched: DataFrame, month_num: int = PROFILE_MONTHS) -> DataFrame:
+    """The profile of the cards active in exactly ``month_num`` months."""
+    return card_summary(enriched, month_num).where(
+        F.col("active_month_num") == F.lit(month_num)).select(*PROFILE_COLUMNS)
 
 
 def build_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, start=PROFILE_START,
                                  end=PROFILE_END, unit_format: str = PROFILE_FORMAT,
                                  month_num: int = PROFILE_MONTHS) -> DataFrame:
     """The profile from the receipts and stores tables."""
-    base = card_base(enrich_loyalty_receipts(receipts, stores, start, end, unit_format))
-    return build_profile_from_base(base, month_num)
+    return build_profile(enrich_loyalty_receipts(receipts, stores, start, end, unit_format), month_num)
 
 
 def run_loyal_customer_profile(spark: SparkSession, receipts: str, stores: str, output_path: str,
@@ -79,7 +77,7 @@ def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loyal_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the cards active in every month of the default year."""
-    return build_profile_from_base(_base(spark, tables_dir))
+    return build_profile(_enriched(spark, tables_dir))
 
 
 def enriched_loyalty_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def card_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loyalty_card_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend, visits, stores, regions and monthly averages of every card."""
-    return customer_metrics(_base(spark, tables_dir), PROFILE_MONTHS)
+    return card_summary(_enriched(spark, tables_dir), PROFILE_MONTHS).select(*METRIC_COLUMNS)
 
 
 def card_store_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,12 +123,12 @@ def card_weekday_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_favourite_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's most visited store, ties to the smallest id."""
-    return most_frequent_value(visit_counts(_base(spark, tables_dir), "plant"), "plant")
+    return most_frequent_value(card_store_visits(spark, tables_dir), "plant")
 
 
 def card_favourite_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each card's most frequent weekday, ties to the smallest number."""
-    return most_frequent_value(visit_counts(_base(spark, tables_dir), "weekday"), "weekday")
+    return most_frequent_value(card_weekday_visits(spark, tables_dir), "weekday")
 
 
 # Reference statements in plain SQL (DuckDB dialect) over views named after the

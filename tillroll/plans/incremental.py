@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import as_date, iso_week, line_margin, recode_channel
-from tillroll.operators.aggregates import CARD, card_base
+from tillroll.operators.aggregates import CARD
 from tillroll.operators.filters import (
     lines_in_period,
     loyalty_receipts,
@@ -50,7 +50,7 @@ from tillroll.plans.customer_profile import (
     PROFILE_FORMAT,
     PROFILE_MONTHS,
     PROFILE_START,
-    build_profile_from_base,
+    build_profile,
 )
 from tillroll.plans.state import EPOCH, CommitLog, epoch_micros
 from tillroll.plans.weekly_mart import (
@@ -234,7 +234,7 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
 
     enriched = enrich_loyalty_receipts(loaded_by(receipts, cut), stores, start, end, unit_format)
     enriched = enriched.join(touched.withColumnRenamed("zloyid", CARD), CARD, "left_semi")
-    recomputed = build_profile_from_base(card_base(enriched), month_num)
+    recomputed = build_profile(enriched, month_num)
     kept = log.read("profile", PROFILE_SCHEMA).join(touched, "zloyid", "left_anti")
     profile_path = log.new_location("profile")
     kept.unionByName(recomputed).write.parquet(profile_path)
