@@ -104,3 +104,23 @@ def random_groups(draws: DataFrame, unit: str = "store_id") -> DataFrame:
             .select("group_size", "iteration",
                     F.when(F.col("draw_rank") <= F.col("group_size"), F.lit(1)).otherwise(F.lit(2))
                     .alias("arm"), unit))
+
+
+def control_pool(units: DataFrame, arm1: DataFrame, unit: str = "store_id") -> DataFrame:
+    """Per trial, the units outside its first arm: the candidates for matching.
+
+    ``arm1`` has ``group_size, iteration, <unit>``. Every unit row is expanded
+    over the trials of its size by generators and the arm is removed with an
+    anti-join on (trial, unit); the result has trials x (N - k) rows.
+    """
+    trials = arm1.select("group_size", "iteration").distinct()
+    sizes = [r["group_size"] for r in trials.select("group_size").distinct().collect()]
+    if not sizes:
+        return arm1.select("group_size", "iteration", unit)
+    iterations = trials.agg(F.max("iteration").alias("m")).first()["m"] + 1
+    expanded = (units.select(unit, F.explode(F.array(*[F.lit(int(k)) for k in sizes])).alias("group_size"))
+                .select(unit, "group_size",
+                        F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).cast("int").alias("iteration")))
+    present = expanded.join(trials, ["group_size", "iteration"], "left_semi")
+    return present.join(arm1.select("group_size", "iteration", unit), ["group_size", "iteration", unit],
+                        "left_anti").select("group_size", "iteration", unit)
