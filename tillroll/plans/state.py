@@ -36,14 +36,21 @@ class CommitLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/_commits"
+        self._records: list[Row] | None = None
 
     def records(self) -> list[Row]:
-        """All commit records in version order (one small row per run)."""
-        try:
-            df = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
-            return sorted(df.collect(), key=lambda r: r["version"])
-        except AnalysisException:
-            return []
+        """All commit records in version order (one small row per run).
+
+        Read once per ``CommitLog`` object and again after each commit, so a
+        run makes one metadata read however many snapshots it consults.
+        """
+        if self._records is None:
+            try:
+                df = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
+                self._records = sorted(df.collect(), key=lambda r: r["version"])
+            except AnalysisException:
+                self._records = []
+        return self._records
 
     def last(self) -> Row | None:
         records = self.records()
@@ -58,6 +65,7 @@ class CommitLog:
         """Make ``tables`` the current state; ``cutoff_us`` is in epoch microseconds."""
         record = [(version, cutoff_us, batch_id, tables, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        self._records = None
 
     def read(self, table: str, schema: T.StructType | str) -> DataFrame:
         """The current snapshot of ``table``, or an empty frame before the first commit."""
