@@ -4,13 +4,14 @@ from its saved progress halfway through."""
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import compare
 from tillroll.plans.store_panel import build_store_week_panel
 from tillroll.plans.weekly_mart import build_weekly_category_mart
 from tillroll.sources import read_from_folder
-from tillroll.streaming.mart_stream import read_weekly_mart, start_weekly_mart_stream
+from tillroll.streaming.mart_stream import read_mart_changes, read_weekly_mart, start_weekly_mart_stream
 from tillroll.streaming.panel_stream import read_store_week_panel, start_store_week_panel_stream
 
 
@@ -61,3 +62,10 @@ def test_mart_stream_with_restart(spark, sf01, scratch):
                                           tables["products"])
     ok, msg = compare(read_weekly_mart(spark, f"{scratch}/stream").collect(), expected.collect())
     assert ok, msg
+    # The last emission of every group is its final row.
+    changes = read_mart_changes(spark, f"{scratch}/stream")
+    latest = changes.withColumn("_last", F.max("batch_id").over(
+        Window.partitionBy(*[F.col(k) for k in ("shop_type", "plant", "ui2_name", "week")])))
+    final = latest.where("batch_id = _last").drop("batch_id", "_last")
+    ok, msg = compare(final.collect(), expected.collect())
+    assert ok, msg

@@ -158,7 +158,8 @@ def apply_mart_delta(log: CommitLog, delta_star: DataFrame, cutoff_us: int | Non
                      batch_id: int | None = None, extra: dict[str, str] | None = None) -> DataFrame:
     """Merge the partial sums of newly joined lines and recompute the touched groups.
 
-    Writes the new partials and mart to fresh folders, then commits them.
+    Writes the new partials, the rebuilt groups (``changes``: the mart rows this
+    run updated or added) and the new mart to fresh folders, then commits them.
     """
     spark = log.spark
     last = log.last()
@@ -172,12 +173,14 @@ def apply_mart_delta(log: CommitLog, delta_star: DataFrame, cutoff_us: int | Non
     partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
 
     changed = delta.select(*MART_KEY).distinct()
-    kept = restrict_to_keys(log.read("mart", MART_SCHEMA), changed, MART_KEY, "left_anti")
-    rebuilt = mart_from_partials(restrict_to_keys(partials, changed, MART_KEY, "left_semi"))
+    changes_path = log.new_location("changes")
+    mart_from_partials(restrict_to_keys(partials, changed, MART_KEY, "left_semi")).write.parquet(changes_path)
+    rebuilt = spark.read.schema(MART_SCHEMA).parquet(changes_path)
+    kept = restrict_to_keys(log.read("mart", MART_SCHEMA), rebuilt, MART_KEY, "left_anti")
     mart_path = log.new_location("mart")
     kept.unionByName(rebuilt).write.parquet(mart_path)
 
-    tables = {"partials": partials_path, "mart": mart_path, **(extra or {})}
+    tables = {"partials": partials_path, "mart": mart_path, "changes": changes_path, **(extra or {})}
     log.commit(version, tables, cutoff_us=cutoff_us, batch_id=batch_id)
     return spark.read.schema(MART_SCHEMA).parquet(mart_path)
 

@@ -12,6 +12,8 @@ the batch's contribution is (new lines x all seen headers) + (earlier lines x
 new headers). Partial sums per group and product are merged and only the
 touched groups are rebuilt, so the emitted mart is exact after every batch.
 
+Every batch also emits the groups it changed (``read_mart_changes``).
+
 Progress: Structured Streaming checkpoints the source offsets; every batch
 commits its snapshots in the job's ``CommitLog`` under its batch id, and a batch
 that is replayed after a restart finds its id committed and is skipped. A batch
@@ -110,3 +112,20 @@ def start_weekly_mart_stream(spark: SparkSession, receipts_path: str, lines_path
 def read_weekly_mart(spark: SparkSession, state_path: str) -> DataFrame:
     """The mart as of the last committed micro-batch."""
     return CommitLog(spark, f"{state_path}/mart").read("mart", MART_SCHEMA)
+
+
+def read_mart_changes(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every mart row emitted so far, with the micro-batch that emitted it.
+
+    Each batch emits the groups its rows touched, with their new values; the
+    latest emission of a group is its current row.
+    """
+    log = CommitLog(spark, f"{state_path}/mart")
+    frames = [spark.read.schema(MART_SCHEMA).parquet(r["tables"]["changes"]).withColumn(
+        "batch_id", F.lit(r["batch_id"])) for r in log.records() if "changes" in (r["tables"] or {})]
+    if not frames:
+        return spark.createDataFrame([], MART_SCHEMA.add("batch_id", T.LongType()))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
