@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import compare
+from tillroll.plans.state import CommitLog
 from tillroll.plans.store_panel import build_store_week_panel
 from tillroll.plans.weekly_mart import build_weekly_category_mart
 from tillroll.sources import read_from_folder
@@ -53,7 +54,7 @@ def test_mart_stream_with_restart(spark, sf01, scratch):
     deliver(tables["receipt_lines"], lines, quarters[:half])
     deliver(tables["receipts"], heads, quarters[:half])
     start_weekly_mart_stream(spark, heads, lines, tables["stores"], tables["products"],
-                             f"{scratch}/stream", max_files_per_trigger=8).awaitTermination()
+                             f"{scratch}/stream", max_files_per_trigger=2, compact_every=3).awaitTermination()
     deliver(tables["receipts"], heads, quarters[half:])
     deliver(tables["receipt_lines"], lines, quarters[half:])
     start_weekly_mart_stream(spark, heads, lines, tables["stores"], tables["products"],
@@ -62,6 +63,8 @@ def test_mart_stream_with_restart(spark, sf01, scratch):
                                           tables["products"])
     ok, msg = compare(read_weekly_mart(spark, f"{scratch}/stream").collect(), expected.collect())
     assert ok, msg
+    records = CommitLog(spark, f"{scratch}/stream/mart").records()
+    assert any("seen_lines@base" in r["tables"] for r in records)
     # The last emission of every group is its final row.
     changes = read_mart_changes(spark, f"{scratch}/stream")
     latest = changes.withColumn("_last", F.max("batch_id").over(

@@ -74,9 +74,21 @@ class CommitLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(last["tables"][table])
 
+    def slice_paths(self, table: str) -> list[str]:
+        """Folders holding an append-only ``table``: its last compacted base
+        (committed as ``<table>@base``) and the slices committed after it."""
+        paths: list[str] = []
+        for record in self.records():
+            tables = record["tables"] or {}
+            if f"{table}@base" in tables:
+                paths = [tables[f"{table}@base"]]
+            elif table in tables:
+                paths.append(tables[table])
+        return paths
+
     def read_all(self, table: str, schema: T.StructType | str) -> DataFrame:
         """The union of every committed slice of an append-only ``table``."""
-        paths = [r["tables"][table] for r in self.records() if r["tables"] and table in r["tables"]]
+        paths = self.slice_paths(table)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

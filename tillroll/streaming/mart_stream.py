@@ -12,7 +12,10 @@ the batch's contribution is (new lines x all seen headers) + (earlier lines x
 new headers). Partial sums per group and product are merged and only the
 touched groups are rebuilt, so the emitted mart is exact after every batch.
 
-Every batch also emits the groups it changed (``read_mart_changes``).
+Every batch also emits the groups it changed (``read_mart_changes``). The
+seen-row store is a base snapshot plus one slice per batch; every
+``compact_every`` slices the writer folds them into a new base, committed with
+the batch, so a batch never lists more than that many folders.
 
 Progress: Structured Streaming checkpoints the source offsets; every batch
 commits its snapshots in the job's ``CommitLog`` under its batch id, and a batch
@@ -64,7 +67,8 @@ class WeeklyMartBatchWriter:
 
     def __init__(self, stores: DataFrame, products: DataFrame, state_path: str,
                  start=MART_START, end=MART_END, keyword: str | None = MART_KEYWORD,
-                 formats: Iterable[str] = CHANNEL_FORMATS):
+                 formats: Iterable[str] = CHANNEL_FORMATS, compact_every: int = 16):
+        self.compact_every = compact_every
         self.stores, self.products = stores, products
         self.state_path = state_path
         self.start, self.end, self.keyword, self.formats = start, end, keyword, tuple(formats)
@@ -93,8 +97,16 @@ class WeeklyMartBatchWriter:
         old_lines = log.read_all("seen_lines", SEEN_LINES)
         delta_star = star_join(new_lines, old_headers.unionByName(new_headers), shops, plues) \
             .unionByName(star_join(old_lines, new_headers, shops, plues))
-        apply_mart_delta(log, delta_star, batch_id=batch_id,
-                         extra={"seen_headers": headers_path, "seen_lines": lines_path})
+        extra = {}
+        for table, old, new, path in (("seen_headers", old_headers, new_headers, headers_path),
+                                      ("seen_lines", old_lines, new_lines, lines_path)):
+            if len(log.slice_paths(table)) + 1 >= self.compact_every:
+                base = log.new_location(f"{table}_base")
+                old.unionByName(new).write.parquet(base)
+                extra[f"{table}@base"] = base
+            else:
+                extra[table] = path
+        apply_mart_delta(log, delta_star, batch_id=batch_id, extra=extra)
 
 
 def start_weekly_mart_stream(spark: SparkSession, receipts_path: str, lines_path: str,
