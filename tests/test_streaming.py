@@ -54,7 +54,7 @@ def test_mart_stream_with_restart(spark, sf01, scratch):
     deliver(tables["receipt_lines"], lines, quarters[:half])
     deliver(tables["receipts"], heads, quarters[:half])
     start_weekly_mart_stream(spark, heads, lines, tables["stores"], tables["products"],
-                             f"{scratch}/stream", max_files_per_trigger=2, compact_every=3).awaitTermination()
+                             f"{scratch}/stream", max_files_per_trigger=2, compact_every=2).awaitTermination()
     deliver(tables["receipts"], heads, quarters[half:])
     deliver(tables["receipt_lines"], lines, quarters[half:])
     start_weekly_mart_stream(spark, heads, lines, tables["stores"], tables["products"],
