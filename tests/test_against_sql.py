@@ -17,6 +17,8 @@ from tillroll.plans import aa_design, customer_profile, data_quality, store_pane
 JOBS = [
     ("weekly_category_mart", weekly_mart.weekly_category_mart, weekly_mart.WEEKLY_CATEGORY_MART_SQL),
     ("weekly_category_sales", weekly_mart.weekly_category_sales, weekly_mart.WEEKLY_CATEGORY_SALES_SQL),
+    ("weekly_category_mart_keywords", weekly_mart.weekly_category_mart_keywords,
+     weekly_mart.WEEKLY_CATEGORY_MART_KEYWORDS_SQL),
     ("enriched_receipt_lines", weekly_mart.enriched_receipt_lines, weekly_mart.ENRICHED_RECEIPT_LINES_SQL),
     ("receipt_lines_in_period", weekly_mart.receipt_lines_in_period, weekly_mart.RECEIPT_LINES_IN_PERIOD_SQL),
     ("loyalty_receipts_in_period", weekly_mart.loyalty_receipts_in_period,
@@ -79,7 +81,7 @@ def duck_odd():
 
 
 ODD_JOBS = [j for j in JOBS if j[0] in {
-    "weekly_category_mart", "weekly_category_sales", "loyal_customer_profile", "store_week_panel",
+    "weekly_category_mart", "weekly_category_sales", "weekly_category_mart_keywords", "loyal_customer_profile", "store_week_panel",
     "card_favourite_store", "card_favourite_weekday", "loyalty_card_metrics", "receipts_latest_version",
     "duplicate_receipt_headers", "receipt_line_reconciliation", "orphan_line_keys", "repeated_line_rows",
     "late_rows_by_date", "store_week_activity", "products_by_keyword", "stores_by_format"}]

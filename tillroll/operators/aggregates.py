@@ -7,6 +7,8 @@ shoppers) reaches the shuffle as one partial row per task, not as its raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tillroll.functions import iso_week, line_margin, recode_channel, safe_ratio
 CARD = "loyalty_card_no"
 
 
-def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True) -> DataFrame:
+def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True,
+                     extra_keys: Sequence[str] = ()) -> DataFrame:
     """Revenue, distinct products and margin per channel, store, category and week.
 
     ``star`` is the output of ``star_join`` carrying the header's ``rtl_txn_dt``.
@@ -23,8 +26,10 @@ def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True) -> DataFrame:
     sums revenue minus cost over lines with a known cost; it is not the
     difference of the two sums. With ``exact_distinct=False`` the product count
     comes from a HyperLogLog sketch (see ``approx_distinct_products``).
+    ``extra_keys`` are columns of ``star`` that lead the grouping key.
     """
     rows = star.select(
+        *extra_keys,
         recode_channel().alias("shop_type"),
         F.col("store_id").alias("plant"),
         F.col("plu_hierarchy_lvl_2_desc").alias("ui2_name"),
@@ -33,7 +38,7 @@ def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True) -> DataFrame:
         "turnover_no_vat_amt",
         line_margin().alias("marg"),
     )
-    keys = ["shop_type", "plant", "ui2_name", "week"]
+    keys = [*extra_keys, "shop_type", "plant", "ui2_name", "week"]
     traffic = (F.count_distinct("plu_id") if exact_distinct
                else approx_distinct_products("plu_id"))
     return rows.groupBy(*keys).agg(

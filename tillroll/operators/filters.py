@@ -6,7 +6,7 @@ the date predicates reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,3 +72,23 @@ def products_by_keyword(products: DataFrame, keyword: str) -> DataFrame:
     """
     return products.where(contains_keyword("plu_hierarchy_lvl_4_desc", keyword)).select(
         "plu_id", "plu_hierarchy_lvl_2_desc")
+
+
+def products_by_keywords(products: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Products whose level-4 description contains any of ``keywords``, one row
+    per matching (keyword, product); a product matching two keywords appears
+    under both.
+
+    Returns ``keyword, plu_id, plu_hierarchy_lvl_2_desc``. The keyword list is
+    the caller's and is expanded against the product dimension with a
+    generator, not a join; the test per pair is the one of
+    ``products_by_keyword``.
+    """
+    if not keywords:
+        raise ValueError("at least one keyword is needed")
+    keyword_col = F.explode(F.array(*[F.lit(k) for k in dict.fromkeys(keywords)]))
+    description = F.lower(F.col("plu_hierarchy_lvl_4_desc"))
+    return (products.select("plu_id", "plu_hierarchy_lvl_2_desc", description.alias("_desc"),
+                            keyword_col.alias("keyword"))
+            .where(F.coalesce(F.col("_desc").contains(F.lower(F.col("keyword"))), F.lit(False)))
+            .select("keyword", "plu_id", "plu_hierarchy_lvl_2_desc"))

@@ -73,7 +73,7 @@ class AADesign:
     start: str = PANEL_START
     end: str = PANEL_END
     unit_format: str = PANEL_FORMAT
-    subject: int = PANEL_SUBJECT
+    subject: int | None = PANEL_SUBJECT
     weeks_num: int = PANEL_WEEKS
     sizes: Sequence[int] = field(default_factory=lambda: AA_SIZES)
     iterations: int = AA_ITERATIONS
@@ -210,6 +210,19 @@ def aa_design_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aa_summary(_trials(spark, tables_dir, check_complete=True).outcomes())
 
 
+def aa_design_comparison_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison over every active store of the panel format, in any subject.
+
+    One federal subject often has too few active stores for the larger groups
+    (two disjoint groups of k need 2k stores); pooling the format's stores
+    across subjects gives the study a larger population with the same design.
+    """
+    trials = trials_from_tables(read_from_folder(spark, tables_dir, "receipts"),
+                                read_from_folder(spark, tables_dir, "stores"),
+                                AADesign(subject=None), check_complete=True)
+    return aa_summary(trials.outcomes())
+
+
 def aa_outcome_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50-bin density histogram of each design and size's outcomes."""
     return aa_histogram(_trials(spark, tables_dir, check_complete=True).outcomes(), AA_BINS)

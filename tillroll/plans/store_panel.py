@@ -38,22 +38,22 @@ NEIGHBOURS = 5
 
 
 def panel_rows(receipts: DataFrame, stores: DataFrame, start=PANEL_START, end=PANEL_END,
-               unit_format: str = PANEL_FORMAT, subject: int = PANEL_SUBJECT) -> DataFrame:
-    """Receipts of ``[start, end)`` at stores of the format and subject, with their week."""
+               unit_format: str = PANEL_FORMAT, subject: int | None = PANEL_SUBJECT) -> DataFrame:
+    """Receipts of ``[start, end)`` at stores of the format and subject (``None``: any), with their week."""
     return receipts_in_period_with_week(receipts, start, end).join(
         stores_by_format_subject(stores, unit_format, subject), "store_id")
 
 
 def build_store_week_revenue(receipts: DataFrame, stores: DataFrame, start=PANEL_START,
                              end=PANEL_END, unit_format: str = PANEL_FORMAT,
-                             subject: int = PANEL_SUBJECT) -> DataFrame:
+                             subject: int | None = PANEL_SUBJECT) -> DataFrame:
     """Revenue per store and week, before the activity filter."""
     return store_week_revenue(panel_rows(receipts, stores, start, end, unit_format, subject))
 
 
 def build_store_week_panel(receipts: DataFrame, stores: DataFrame, start=PANEL_START,
                            end=PANEL_END, unit_format: str = PANEL_FORMAT,
-                           subject: int = PANEL_SUBJECT, weeks_num: int = PANEL_WEEKS) -> DataFrame:
+                           subject: int | None = PANEL_SUBJECT, weeks_num: int = PANEL_WEEKS) -> DataFrame:
     """The long panel ``store_id, week, total_rto`` of the active stores."""
     revenue = build_store_week_revenue(receipts, stores, start, end, unit_format, subject)
     return active_store_weeks(revenue, weeks_num)

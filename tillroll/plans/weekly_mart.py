@@ -17,7 +17,7 @@ heavy group over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ from tillroll.operators.filters import (
     lines_in_period,
     loyalty_receipts,
     products_by_keyword,
+    products_by_keywords,
     stores_by_format,
 )
 from tillroll.operators.joins import star_join
@@ -36,6 +37,8 @@ MART_START = "2019-11-04"
 MART_END = "2019-12-08"
 MART_KEYWORD = "попкорн"
 CHANNEL_FORMATS = ("O", "S")
+# Default keywords of the several-keyword mart: the snack lines followed together.
+SNACK_KEYWORDS = ("попкорн", "чипсы", "сухарики", "кукуруз")
 
 MART_COLUMNS = ["shop_type", "plant", "ui2_name", "week", "total_rto", "total_traffic",
                 "front_marginality"]
@@ -59,6 +62,27 @@ def build_weekly_category_mart(lines: DataFrame, receipts: DataFrame, stores: Da
     return weekly_sales_agg(star, exact_distinct=exact_distinct).select(*MART_COLUMNS)
 
 
+def build_weekly_category_mart_keywords(lines: DataFrame, receipts: DataFrame, stores: DataFrame,
+                                        products: DataFrame, keywords: Sequence[str] = SNACK_KEYWORDS,
+                                        start=MART_START, end=MART_END,
+                                        formats: Iterable[str] = CHANNEL_FORMATS) -> DataFrame:
+    """The keyword mart for several keywords from one scan of the facts.
+
+    One row per keyword and mart group: a product that matches two keywords
+    counts in both, and every keyword's rows equal the single-keyword mart.
+    The keyword list only multiplies the product dimension (keywords x
+    products), which is broadcast when its size allows; the lines are read,
+    filtered and joined to their headers once for all keywords, and the
+    aggregation groups by keyword too.
+    """
+    positions = lines_in_period(lines, start, end)
+    headers = loyalty_receipts(receipts, start, end)
+    shops = stores_by_format(stores, formats)
+    plues = products_by_keywords(products, keywords)
+    star = star_join(positions, headers, shops, plues)
+    return weekly_sales_agg(star, extra_keys=["keyword"]).select("keyword", *MART_COLUMNS)
+
+
 def build_enriched_receipt_lines(lines: DataFrame, receipts: DataFrame, stores: DataFrame,
                                  products: DataFrame) -> DataFrame:
     """Every line joined to its header, store and product, over the whole history.
@@ -107,6 +131,11 @@ def weekly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_weekly_category_mart(*_tables(spark, tables_dir), keyword=None)
 
 
+def weekly_category_mart_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart for the default snack keywords at once, with the default window."""
+    return build_weekly_category_mart_keywords(*_tables(spark, tables_dir))
+
+
 def weekly_category_mart_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword mart with a sketch-based distinct product count."""
     return build_weekly_category_mart(*_tables(spark, tables_dir), exact_distinct=False)
@@ -163,6 +192,28 @@ WEEKLY_CATEGORY_MART_SQL = _MART_SELECT + """
 GROUP BY 1, 2, 3, 4
 """
 
+WEEKLY_CATEGORY_MART_KEYWORDS_SQL = """
+SELECT k.keyword,
+       CASE s.financial_unit_format_dk WHEN 'S' THEN 'Offline' WHEN 'O' THEN 'Online' END AS shop_type,
+       l.store_id AS plant,
+       p.plu_hierarchy_lvl_2_desc AS ui2_name,
+       CAST(weekofyear(h.rtl_txn_dt) AS INTEGER) AS week,
+       CAST(sum(l.turnover_no_vat_amt) AS DECIMAL(28,2)) AS total_rto,
+       CAST(count(DISTINCT l.plu_id) AS BIGINT) AS total_traffic,
+       CAST(sum(l.turnover_no_vat_amt - l.prime_cost_no_vat_amt) AS DECIMAL(29,2)) AS front_marginality
+FROM receipt_lines l
+JOIN receipts h ON l.rtl_txn_id = h.rtl_txn_id
+JOIN stores s ON l.store_id = s.store_id
+JOIN products p ON l.plu_id = p.plu_id
+JOIN (VALUES ('попкорн'), ('чипсы'), ('сухарики'), ('кукуруз')) k(keyword)
+  ON contains(lower(p.plu_hierarchy_lvl_4_desc), k.keyword)
+WHERE l.rtl_txn_dt BETWEEN DATE '2019-11-04' AND DATE '2019-12-08'
+  AND h.rtl_txn_dt BETWEEN DATE '2019-11-04' AND DATE '2019-12-08'
+  AND h.loyalty_card_no IS NOT NULL AND h.loyalty_card_no <> ''
+  AND s.financial_unit_format_dk IN ('O', 'S')
+GROUP BY 1, 2, 3, 4, 5
+"""
+
 WEEKLY_CATEGORY_SALES_SQL = _MART_SELECT + """
 GROUP BY 1, 2, 3, 4
 """
