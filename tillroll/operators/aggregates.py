@@ -25,7 +25,7 @@ def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True,
     The week is the ISO week of the receipt date, without the year. The margin
     sums revenue minus cost over lines with a known cost; it is not the
     difference of the two sums. With ``exact_distinct=False`` the product count
-    comes from a HyperLogLog sketch (see ``approx_distinct_products``).
+    comes from a theta sketch (see ``approx_distinct_products``).
     ``extra_keys`` are columns of ``star`` that lead the grouping key.
     """
     rows = star.select(
@@ -48,15 +48,17 @@ def weekly_sales_agg(star: DataFrame, exact_distinct: bool = True,
     )
 
 
-def approx_distinct_products(col: str, lg_config_k: int = 12) -> F.Column:
-    """Distinct count estimate from a DataSketches HLL sketch.
+def approx_distinct_products(col: str, lg_nom_entries: int = 12) -> F.Column:
+    """Distinct count estimate from a DataSketches theta sketch.
 
-    The sketch keeps exact coupons while a group is small and switches to a
-    fixed 2^lg_config_k register array once it grows, so memory per group is
-    bounded; with the default of 12 the relative standard error is about 1.6%.
-    Repeated rows never change a sketch.
+    Until a group holds 2^lg_nom_entries distinct values (4,096 by default) the
+    sketch keeps every value's 64-bit hash, so the count is exact unless two
+    values collide (about n^2 / 2^65 for n values: below 1e-16 for a group of
+    50). Beyond that it keeps the smallest hashes, with a relative standard
+    error of about 1.6%. Memory per group is bounded, sketches merge map-side,
+    and repeated rows never change a sketch.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_nom_entries))
 
 
 def distinct_period_count(df: DataFrame, key: str, period: str, alias: str,
