@@ -74,7 +74,12 @@ def ranked_draws(units: DataFrame, specs: Sequence[tuple[str, int, int]], iterat
     spec_col = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(int(k)).alias("group_size"),
                                   F.lit(int(d)).alias("depth")) for m, k, d in specs])
     max_depth = max(d for _, _, d in specs)
+    # The unit list is small and usually sits in one partition; spreading the
+    # (unit, design) rows first makes the expansion over iterations and the
+    # draw keys run in parallel rather than in one task.
+    spread = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (units.select(unit, F.explode(spec_col).alias("_spec"))
+            .repartition(spread, unit, "_spec")
             .select(unit, "_spec.*",
                     F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"))
             .withColumn("iteration", F.col("iteration").cast("int"))
