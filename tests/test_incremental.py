@@ -72,14 +72,22 @@ def test_interrupted_mart_run_is_redone(spark, tables, scratch, monkeypatch):
     assert ok, msg
 
 
-def test_profile_runs_equal_full_recomputation(spark, tables, scratch):
+@pytest.mark.parametrize("compact_every", [8, 2])
+def test_profile_runs_equal_full_recomputation(spark, tables, scratch, compact_every):
     receipts, stores = tables["receipts"], tables["stores"]
-    for cutoff in [dt.datetime(2019, 6, 1, tzinfo=UTC), dt.datetime(2020, 1, 3, tzinfo=UTC),
+    for cutoff in [dt.datetime(2019, 3, 1, tzinfo=UTC), dt.datetime(2019, 6, 1, tzinfo=UTC),
+                   dt.datetime(2019, 10, 1, tzinfo=UTC), dt.datetime(2020, 1, 3, tzinfo=UTC),
                    dt.datetime(2021, 6, 1, tzinfo=UTC)]:
-        stored = inc.update_loyal_customer_profile(receipts, stores, scratch, cutoff)
+        stored = inc.update_loyal_customer_profile(receipts, stores, scratch, cutoff,
+                                                   compact_every=compact_every)
         expected = build_loyal_customer_profile(inc.loaded_by(receipts, epoch_micros(cutoff)), stores)
         ok, msg = compare(stored.collect(), expected.collect())
         assert ok, f"{cutoff}: {msg}"
+    records = CommitLog(spark, scratch).records()
+    compacted = any("card_partials@base" in r["tables"] for r in records)
+    assert compacted == (compact_every == 2)
+    # A run never lists more than compact_every folders of partials.
+    assert len(CommitLog(spark, scratch).slice_paths("card_partials")) <= compact_every
 
 
 def test_receipt_deliveries_upsert_to_latest_versions(spark, sf001, scratch):
@@ -97,3 +105,18 @@ def test_receipt_deliveries_upsert_to_latest_versions(spark, sf001, scratch):
     assert compare(repeated.collect(), stored.collect())[0]
     rejected = CommitLog(spark, scratch).read_all("rejected", receipts.schema)
     assert compare(rejected.collect(), rejected_receipts(receipts).collect())[0]
+
+
+def test_profile_runs_over_a_quarter_equal_full_recomputation(spark, tables, scratch):
+    """A quarter with three active months keeps many cards, so every figure is exercised."""
+    receipts, stores = tables["receipts"], tables["stores"]
+    period = ("2019-04-01", "2019-07-01", "D", 3)
+    for cutoff in [dt.datetime(2019, 5, 1, tzinfo=UTC), dt.datetime(2019, 6, 15, tzinfo=UTC),
+                   dt.datetime(2019, 7, 2, tzinfo=UTC), dt.datetime(2019, 8, 1, tzinfo=UTC),
+                   dt.datetime(2021, 6, 1, tzinfo=UTC)]:
+        stored = inc.update_loyal_customer_profile(receipts, stores, scratch, cutoff, *period, compact_every=3)
+        expected = build_loyal_customer_profile(inc.loaded_by(receipts, epoch_micros(cutoff)), stores, *period)
+        expected_rows = expected.collect()
+        ok, msg = compare(stored.collect(), expected_rows)
+        assert ok, f"{cutoff}: {msg}"
+    assert len(expected_rows) >= 20

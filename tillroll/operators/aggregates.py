@@ -92,20 +92,18 @@ def active_cards(base: DataFrame, month_num: int) -> DataFrame:
     return card_month_activity(base).where(F.col("active_month_num") == F.lit(month_num)).select("zloyid")
 
 
-def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
-    """Every card-level figure of the enriched loyalty receipts in one pass.
+CARD_KEYS = ["kind", "k_plant", "k_weekday", "k_month", "k_region"]
 
-    Each receipt row is expanded into four keyed rows (its store, weekday,
-    month and region) before the map-side aggregation, like grouping sets; one
-    aggregation per (card, kind, key) then one per card yield the metrics, the
-    month count and both favourites. The receipts are scanned once and
-    shuffled twice, and a cashier card that holds a few percent of all receipts
-    reaches each shuffle as a handful of partial rows per task.
 
-    Returns ``zloyid, total_rto, total_traffic, n_plants, avg_check,
-    avg_monthly_rto, avg_monthly_traffic, n_regions, most_freq_plant,
-    most_freq_weekday, active_month_num``. Averages divide by ``month_num``
-    whatever the card's own months; the average check is NULL without visits.
+def card_key_partials(enriched: DataFrame) -> DataFrame:
+    """Enriched loyalty receipts combined to per-card, per-key partial sums.
+
+    Each receipt row is expanded into four keyed rows (kind 0: its store, 1: its
+    weekday, 2: its month, 3: its region) before the map-side aggregation, like
+    grouping sets. Returns ``loyalty_card_no, kind, k_plant, k_weekday,
+    k_month, k_region, rto, visits``; ``visits`` counts non-NULL receipt ids.
+    The sums are additive, so partials of disjoint receipt sets can be unioned
+    and re-added (``merge_card_key_partials``).
     """
     null_long = F.lit(None).cast("bigint")
     null_int = F.lit(None).cast("int")
@@ -120,12 +118,29 @@ def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
         F.struct(F.lit(3).alias("kind"), null_long.alias("k_plant"), null_int.alias("k_weekday"),
                  null_int.alias("k_month"), F.col("region_nm").alias("k_region")),
     ))
-    keys = ["kind", "k_plant", "k_weekday", "k_month", "k_region"]
-    per_key = (enriched.select(CARD, "turnover_no_vat_amt", "rtl_txn_id", keyed.alias("_k"))
-               .select(CARD, "turnover_no_vat_amt", "rtl_txn_id", "_k.*")
-               .groupBy(CARD, *keys)
-               .agg(F.sum("turnover_no_vat_amt").alias("rto"), F.count("rtl_txn_id").alias("visits")))
+    return (enriched.select(CARD, "turnover_no_vat_amt", "rtl_txn_id", keyed.alias("_k"))
+            .select(CARD, "turnover_no_vat_amt", "rtl_txn_id", "_k.*")
+            .groupBy(CARD, *CARD_KEYS)
+            .agg(F.sum("turnover_no_vat_amt").cast("decimal(28,2)").alias("rto"),
+                 F.count("rtl_txn_id").alias("visits")))
+
+
+def merge_card_key_partials(partials: DataFrame) -> DataFrame:
+    """Re-add partial sums that repeat a (card, kind, key); NULL keys group together."""
+    return partials.groupBy(CARD, *CARD_KEYS).agg(
+        F.sum("rto").cast("decimal(28,2)").alias("rto"),
+        F.sum("visits").cast("bigint").alias("visits"))
+
+
+def card_figures(per_key: DataFrame, month_num: int) -> DataFrame:
+    """Every card-level figure from per-key partials with one row per (card, kind, key).
 
+    Returns ``zloyid, total_rto, total_traffic, n_plants, avg_check,
+    avg_monthly_rto, avg_monthly_traffic, n_regions, most_freq_plant,
+    most_freq_weekday, active_month_num``. Averages divide by ``month_num``
+    whatever the card's own months; the average check is NULL without visits.
+    Favourites go to the most visits, ties to the smallest value, NULL last.
+    """
     def of(kind: int, col):
         return F.when(F.col("kind") == kind, col)
 
@@ -149,6 +164,16 @@ def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
     )
 
 
+def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
+    """Every card-level figure of the enriched loyalty receipts in one pass.
+
+    ``card_key_partials`` then ``card_figures``: the receipts are scanned once
+    and shuffled twice, and a cashier card that holds a few percent of all
+    receipts reaches each shuffle as a handful of partial rows per task.
+    """
+    return card_figures(card_key_partials(enriched), month_num)
+
+
 def visit_counts(base: DataFrame, col: str) -> DataFrame:
     """Visits (rows with a non-NULL receipt id) per card and value of ``col``."""
     return base.groupBy(F.col(CARD).alias("zloyid"), F.col(col)).agg(

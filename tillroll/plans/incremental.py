@@ -17,9 +17,11 @@ with load-time predicates, which prune files on a table partitioned or sorted
 by load time.
 
 Customer profile. A new receipt can change every figure of its card (months,
-favourites, distinct stores), so the cards touched by new receipts are
-recomputed from all their loaded receipts and replace their stored rows.
-Activity only grows, so cards enter the profile and never leave it.
+favourites, distinct stores), but all of them derive from additive sums per
+card and store, weekday, month and region. Each run adds the new receipts'
+sums as a slice of stored partials and recomputes the touched cards from their
+partial rows, which replace their stored profile rows. Activity only grows, so
+cards enter the profile and never leave it.
 
 Receipt versions. Each delivery is upserted by receipt id: ids in the delivery
 take the greatest version over their stored and delivered rows, others keep
@@ -36,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import as_date, iso_week, line_margin, recode_channel
-from tillroll.operators.aggregates import CARD
+from tillroll.operators.aggregates import CARD, card_figures, card_key_partials, merge_card_key_partials
 from tillroll.operators.filters import (
     lines_in_period,
     loyalty_receipts,
@@ -46,11 +48,11 @@ from tillroll.operators.filters import (
 from tillroll.operators.joins import enrich_loyalty_receipts, star_join
 from tillroll.operators.quality import latest_versions, rejected_receipts
 from tillroll.plans.customer_profile import (
+    PROFILE_COLUMNS,
     PROFILE_END,
     PROFILE_FORMAT,
     PROFILE_MONTHS,
     PROFILE_START,
-    build_profile,
 )
 from tillroll.plans.state import EPOCH, CommitLog, epoch_micros
 from tillroll.plans.weekly_mart import (
@@ -216,11 +218,32 @@ def update_weekly_category_mart(lines: DataFrame, receipts: DataFrame, stores: D
     return apply_mart_delta(log, delta_star, cutoff_us=cut)
 
 
+CARD_PARTIALS_SCHEMA = T.StructType([
+    T.StructField(CARD, T.StringType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("k_plant", T.LongType()),
+    T.StructField("k_weekday", T.IntegerType()),
+    T.StructField("k_month", T.IntegerType()),
+    T.StructField("k_region", T.StringType()),
+    T.StructField("rto", T.DecimalType(28, 2)),
+    T.StructField("visits", T.LongType()),
+])
+
+
 def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_path: str, cutoff,
                                   start=PROFILE_START, end=PROFILE_END,
                                   unit_format: str = PROFILE_FORMAT,
-                                  month_num: int = PROFILE_MONTHS) -> DataFrame:
-    """One incremental run of the customer profile up to ``cutoff``; returns the stored profile."""
+                                  month_num: int = PROFILE_MONTHS,
+                                  compact_every: int = 8) -> DataFrame:
+    """One incremental run of the customer profile up to ``cutoff``; returns the stored profile.
+
+    Only the receipts loaded since the previous cutoff are read. They become
+    per-card, per-key partial sums (store, weekday, month, region), appended to
+    the stored partials as a new slice; the touched cards are recomputed from
+    their partial rows, a few dozen per card however many receipts it has, and
+    replace their profile rows. Every ``compact_every`` slices the partials are
+    folded into one base, committed with the run.
+    """
     spark = receipts.sparkSession
     log = CommitLog(spark, state_path)
     last = log.last()
@@ -230,18 +253,30 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
     prev = last["cutoff_us"] if last else None
     version = (last["version"] + 1) if last else 1
 
-    touched_path = log.new_location("touched_cards")
-    (enrich_loyalty_receipts(loaded_between(receipts, prev, cut), stores, start, end, unit_format)
-     .select(F.col(CARD).alias("zloyid")).distinct().write.parquet(touched_path))
-    touched = spark.read.schema("zloyid string").parquet(touched_path)
-
-    enriched = enrich_loyalty_receipts(loaded_by(receipts, cut), stores, start, end, unit_format)
-    enriched = enriched.join(touched.withColumnRenamed("zloyid", CARD), CARD, "left_semi")
-    recomputed = build_profile(enriched, month_num)
-    kept = log.read("profile", PROFILE_SCHEMA).join(touched, "zloyid", "left_anti")
+    delta_path = log.new_location("card_partials")
+    new_receipts = enrich_loyalty_receipts(loaded_between(receipts, prev, cut), stores, start, end, unit_format)
+    card_key_partials(new_receipts).write.parquet(delta_path)
+    delta = spark.read.schema(CARD_PARTIALS_SCHEMA).parquet(delta_path)
+    touched = delta.select(CARD).distinct()
+
+    partials = log.read_all("card_partials", CARD_PARTIALS_SCHEMA).unionByName(delta)
+    tables = {}
+    if len(log.slice_paths("card_partials")) + 1 >= compact_every:
+        base_path = log.new_location("card_partials_base")
+        merge_card_key_partials(partials).write.parquet(base_path)
+        partials = spark.read.schema(CARD_PARTIALS_SCHEMA).parquet(base_path)
+        tables["card_partials@base"] = base_path
+    else:
+        tables["card_partials"] = delta_path
+
+    touched_partials = merge_card_key_partials(partials.join(touched, CARD, "left_semi"))
+    recomputed = card_figures(touched_partials, month_num).where(
+        F.col("active_month_num") == F.lit(month_num)).select(*PROFILE_COLUMNS)
+    kept = log.read("profile", PROFILE_SCHEMA).join(
+        touched.withColumnRenamed(CARD, "zloyid"), "zloyid", "left_anti")
     profile_path = log.new_location("profile")
     kept.unionByName(recomputed).write.parquet(profile_path)
-    log.commit(version, {"profile": profile_path, "touched_cards": touched_path}, cutoff_us=cut)
+    log.commit(version, {"profile": profile_path, **tables}, cutoff_us=cut)
     return spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
 
 
