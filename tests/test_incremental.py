@@ -14,6 +14,7 @@ from compare import compare
 from tillroll.operators.quality import latest_versions, rejected_receipts
 from tillroll.plans import incremental as inc
 from tillroll.plans.customer_profile import build_loyal_customer_profile
+from tillroll.plans.store_panel import build_store_week_panel
 from tillroll.plans.state import CommitLog, epoch_micros
 from tillroll.plans.weekly_mart import build_weekly_category_mart
 from tillroll.sources import read_from_folder
@@ -120,3 +121,21 @@ def test_profile_runs_over_a_quarter_equal_full_recomputation(spark, tables, scr
         ok, msg = compare(stored.collect(), expected_rows)
         assert ok, f"{cutoff}: {msg}"
     assert len(expected_rows) >= 20
+
+
+def test_panel_runs_equal_full_recomputation(spark, tables, scratch):
+    """Runs during and after the period; pooled over subjects so that many stores take part."""
+    receipts, stores = tables["receipts"], tables["stores"]
+    params = ("2020-02-24", "2020-05-03", "D", None, 10)
+    seen = set()
+    for cutoff in [dt.datetime(2020, 3, 20, tzinfo=UTC), dt.datetime(2020, 5, 4, tzinfo=UTC),
+                   dt.datetime(2020, 5, 11, tzinfo=UTC), dt.datetime(2020, 9, 1, tzinfo=UTC),
+                   dt.datetime(2021, 6, 1, tzinfo=UTC)]:
+        stored = inc.update_store_week_panel(receipts, stores, scratch, cutoff, *params).collect()
+        expected = build_store_week_panel(inc.loaded_by(receipts, epoch_micros(cutoff)), stores, *params)
+        ok, msg = compare(stored, expected.collect())
+        assert ok, f"{cutoff}: {msg}"
+        seen |= {r.store_id for r in stored}
+    assert len(seen) >= 5
+    again = inc.update_store_week_panel(receipts, stores, scratch, dt.datetime(2021, 6, 1, tzinfo=UTC), *params)
+    assert compare(again.collect(), stored)[0]

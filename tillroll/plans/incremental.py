@@ -23,6 +23,10 @@ sums as a slice of stored partials and recomputes the touched cards from their
 partial rows, which replace their stored profile rows. Activity only grows, so
 cards enter the profile and never leave it.
 
+Store panel. The panel's revenue cells are additive and bounded by stores x
+weeks of the period, so each run adds the sums of its new receipts to the stored
+cells and applies the activity test again.
+
 Receipt versions. Each delivery is upserted by receipt id: ids in the delivery
 take the greatest version over their stored and delivered rows, others keep
 theirs. Rows with a NULL id are set aside as rejected.
@@ -38,7 +42,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions import as_date, iso_week, line_margin, recode_channel
-from tillroll.operators.aggregates import CARD, card_figures, card_key_partials, merge_card_key_partials
+from tillroll.operators.aggregates import (
+    CARD,
+    active_store_weeks,
+    card_figures,
+    card_key_partials,
+    merge_card_key_partials,
+    store_week_revenue,
+)
 from tillroll.operators.filters import (
     lines_in_period,
     loyalty_receipts,
@@ -55,6 +66,15 @@ from tillroll.plans.customer_profile import (
     PROFILE_START,
 )
 from tillroll.plans.state import EPOCH, CommitLog, epoch_micros
+from tillroll.plans.store_panel import (
+    PANEL_END,
+    PANEL_FORMAT,
+    PANEL_SCHEMA,
+    PANEL_START,
+    PANEL_SUBJECT,
+    PANEL_WEEKS,
+    panel_rows,
+)
 from tillroll.plans.weekly_mart import (
     CHANNEL_FORMATS,
     MART_COLUMNS,
@@ -280,6 +300,40 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
     return spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
 
 
+def update_store_week_panel(receipts: DataFrame, stores: DataFrame, state_path: str, cutoff,
+                            start=PANEL_START, end=PANEL_END, unit_format: str = PANEL_FORMAT,
+                            subject: int | None = PANEL_SUBJECT,
+                            weeks_num: int = PANEL_WEEKS) -> DataFrame:
+    """One incremental run of the active-store panel up to ``cutoff``; returns the panel.
+
+    The stored cells are revenue sums per store and week of every store of the
+    format and subject, active or not, so they are bounded by stores x weeks of
+    the period. A run sums only the receipts loaded since the previous cutoff,
+    adds them to the cells (a week with only NULL totals stays a NULL cell that
+    counts as a week with receipts) and applies the activity test again, so a
+    store enters or leaves the panel as late receipts fill or add weeks.
+    """
+    spark = receipts.sparkSession
+    log = CommitLog(spark, state_path)
+    last = log.last()
+    cut = epoch_micros(cutoff)
+    if last is not None and cut <= last["cutoff_us"]:
+        return log.read("panel", PANEL_SCHEMA)
+    prev = last["cutoff_us"] if last else None
+    version = (last["version"] + 1) if last else 1
+    delta = store_week_revenue(panel_rows(loaded_between(receipts, prev, cut), stores, start, end,
+                                          unit_format, subject))
+    cells_path = log.new_location("cells")
+    (log.read("cells", PANEL_SCHEMA).unionByName(delta).groupBy("store_id", "week")
+     .agg(F.sum("total_rto").cast("decimal(28,2)").alias("total_rto"))
+     .write.parquet(cells_path))
+    cells = spark.read.schema(PANEL_SCHEMA).parquet(cells_path)
+    panel_path = log.new_location("panel")
+    active_store_weeks(cells, weeks_num).write.parquet(panel_path)
+    log.commit(version, {"cells": cells_path, "panel": panel_path}, cutoff_us=cut)
+    return spark.read.schema(PANEL_SCHEMA).parquet(panel_path)
+
+
 def merge_receipt_delivery(delivery: DataFrame, state_path: str, delivery_id: int) -> DataFrame:
     """Upsert one delivery of receipt headers by id; returns the stored current table.
 
@@ -341,3 +395,13 @@ def loyal_customer_profile_incremental(spark: SparkSession, tables_dir: str) ->
         profile = update_loyal_customer_profile(receipts, stores, state,
                                                 EPOCH + dt.timedelta(microseconds=cutoff))
     return profile
+
+
+def store_week_panel_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store panel kept by runs at rising cutoffs after the panel period."""
+    receipts, stores = (read_from_folder(spark, tables_dir, t) for t in ("receipts", "stores"))
+    state = new_state_folder(spark, "store_week_panel")
+    panel = None
+    for cutoff in cutoff_schedule(PANEL_END, [receipts], offsets_days=(-35, 1, 8, 31, 91, 211)):
+        panel = update_store_week_panel(receipts, stores, state, EPOCH + dt.timedelta(microseconds=cutoff))
+    return panel

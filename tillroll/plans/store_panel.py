@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.aggregates import active_store_weeks, store_week_activity, store_week_revenue
 from tillroll.operators.filters import receipts_in_period_with_week, stores_by_format_subject
@@ -34,6 +35,13 @@ PANEL_END = "2020-05-03"
 PANEL_FORMAT = "D"
 PANEL_SUBJECT = 77
 PANEL_WEEKS = 10
+
+# The panel's rows: revenue per store and ISO week.
+PANEL_SCHEMA = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("week", T.IntegerType()),
+    T.StructField("total_rto", T.DecimalType(28, 2)),
+])
 NEIGHBOURS = 5
 
 

@@ -15,7 +15,6 @@ replayed batch id that is already committed is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.aggregates import active_store_weeks, store_week_revenue
@@ -23,6 +22,7 @@ from tillroll.plans.state import CommitLog
 from tillroll.plans.store_panel import (
     PANEL_END,
     PANEL_FORMAT,
+    PANEL_SCHEMA,
     PANEL_START,
     PANEL_SUBJECT,
     PANEL_WEEKS,
@@ -30,12 +30,6 @@ from tillroll.plans.store_panel import (
 )
 from tillroll.sources import RECEIPTS
 
-PANEL_SCHEMA = T.StructType([
-    T.StructField("store_id", T.LongType()),
-    T.StructField("week", T.IntegerType()),
-    T.StructField("total_rto", T.DecimalType(28, 2)),
-])
-
 
 class PanelBatchWriter:
     """``foreachBatch`` handler committing the panel snapshot of each trigger."""
