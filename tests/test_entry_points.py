@@ -9,6 +9,7 @@ import pytest
 
 from compare import compare
 from tillroll import cli
+from tillroll.plans.state import CommitLog
 from tillroll.plans.aa_design import AADesign, run_aa_design_comparison
 from tillroll.plans.customer_profile import loyal_customer_profile, run_loyal_customer_profile
 from tillroll.plans.weekly_mart import run_weekly_category_mart, weekly_category_mart
@@ -40,6 +41,22 @@ def test_cli_weekly_mart(spark, sf01, scratch):
     assert compare(spark.read.parquet(out).collect(), weekly_category_mart(spark, sf01).collect())[0]
 
 
+def test_cli_keywords_mart_and_panel_update(spark, sf01, scratch):
+    out = os.path.join(scratch, "cli_keywords")
+    cli.main(["weekly-mart", "--receipt-lines", table_path(sf01, "receipt_lines"),
+              "--receipts", table_path(sf01, "receipts"), "--stores", table_path(sf01, "stores"),
+              "--products", table_path(sf01, "products"), "--output", out, "--keywords", "попкорн,чипсы"])
+    written = spark.read.parquet(out)
+    assert written.columns[0] == "keyword"
+    popcorn = [tuple(r)[1:] for r in written.where("keyword = 'попкорн'").collect()]
+    assert compare(popcorn, weekly_category_mart(spark, sf01).collect())[0]
+    state = os.path.join(scratch, "cli_panel")
+    cli.main(["update-panel", "--receipts", table_path(sf01, "receipts"), "--stores", table_path(sf01, "stores"),
+              "--state", state, "--subject", "any"])
+    panel = CommitLog(spark, state).read("panel", "store_id bigint, week int, total_rto decimal(28,2)")
+    assert panel.select("store_id").distinct().count() == 8
+
+
 def test_aa_entry_point_writes_summary_and_histogram(spark, sf1, scratch):
     out = os.path.join(scratch, "aa")
     design = AADesign(sizes=(5,), iterations=200)

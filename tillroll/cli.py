@@ -25,13 +25,29 @@ from tillroll.plans.customer_profile import (
     PROFILE_START,
     run_loyal_customer_profile,
 )
-from tillroll.plans.incremental import update_loyal_customer_profile, update_weekly_category_mart
+from tillroll.plans.incremental import (
+    update_loyal_customer_profile,
+    update_store_week_panel,
+    update_weekly_category_mart,
+)
 from tillroll.plans.store_panel import PANEL_END, PANEL_FORMAT, PANEL_START, PANEL_SUBJECT, PANEL_WEEKS
-from tillroll.plans.weekly_mart import CHANNEL_FORMATS, MART_END, MART_KEYWORD, MART_START, run_weekly_category_mart
+from tillroll.plans.weekly_mart import (
+    CHANNEL_FORMATS,
+    MART_END,
+    MART_KEYWORD,
+    MART_START,
+    run_weekly_category_mart,
+    run_weekly_category_mart_keywords,
+)
 from tillroll.session import get_session
 from tillroll.sources import read_table
 
 
+def _subject(value: str) -> int | None:
+    """A federal subject code, or ``any`` for every subject."""
+    return None if value.lower() == "any" else int(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail receipt analytics on Spark")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -42,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
     mart.add_argument("--start", default=MART_START)
     mart.add_argument("--end", default=MART_END, help="inclusive")
     mart.add_argument("--keyword", default=MART_KEYWORD)
+    mart.add_argument("--keywords", default=None,
+                      help="comma-separated; one mart with a keyword column, from one scan")
     mart.add_argument("--formats", default=",".join(CHANNEL_FORMATS))
 
     profile = jobs.add_parser("profile", help="loyal-customer profile")
@@ -58,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     aa.add_argument("--start", default=PANEL_START)
     aa.add_argument("--end", default=PANEL_END, help="exclusive")
     aa.add_argument("--format", default=PANEL_FORMAT)
-    aa.add_argument("--subject", type=int, default=PANEL_SUBJECT)
+    aa.add_argument("--subject", type=_subject, default=PANEL_SUBJECT, help="code, or 'any'")
     aa.add_argument("--weeks", type=int, default=PANEL_WEEKS)
     aa.add_argument("--sizes", default=",".join(map(str, AA_SIZES)))
     aa.add_argument("--iterations", type=int, default=AA_ITERATIONS)
@@ -82,6 +100,16 @@ def _parser() -> argparse.ArgumentParser:
     updp.add_argument("--end", default=PROFILE_END)
     updp.add_argument("--format", default=PROFILE_FORMAT)
     updp.add_argument("--months", type=int, default=PROFILE_MONTHS)
+
+    updpanel = jobs.add_parser("update-panel", help="incremental run of the store-week panel up to a cutoff")
+    for name in ("receipts", "stores", "state"):
+        updpanel.add_argument(f"--{name}", required=True)
+    updpanel.add_argument("--cutoff", default=None, help="ISO timestamp; default now")
+    updpanel.add_argument("--start", default=PANEL_START)
+    updpanel.add_argument("--end", default=PANEL_END, help="exclusive")
+    updpanel.add_argument("--format", default=PANEL_FORMAT)
+    updpanel.add_argument("--subject", type=_subject, default=PANEL_SUBJECT, help="code, or 'any'")
+    updpanel.add_argument("--weeks", type=int, default=PANEL_WEEKS)
     return parser
 
 
@@ -89,7 +117,11 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = get_session()
     cutoff = getattr(args, "cutoff", None) or dt.datetime.now(dt.timezone.utc)
-    if args.job == "weekly-mart":
+    if args.job == "weekly-mart" and args.keywords:
+        run_weekly_category_mart_keywords(spark, args.receipt_lines, args.receipts, args.stores, args.products,
+                                          args.output, args.keywords.split(","), args.start, args.end,
+                                          args.formats.split(","))
+    elif args.job == "weekly-mart":
         run_weekly_category_mart(spark, args.receipt_lines, args.receipts, args.stores, args.products,
                                  args.output, args.start, args.end, args.keyword, args.formats.split(","))
     elif args.job == "profile":
@@ -110,6 +142,10 @@ def main(argv: list[str] | None = None) -> None:
         update_loyal_customer_profile(
             read_table(spark, args.receipts, "receipts"), read_table(spark, args.stores, "stores"),
             args.state, cutoff, args.start, args.end, args.format, args.months)
+    elif args.job == "update-panel":
+        update_store_week_panel(
+            read_table(spark, args.receipts, "receipts"), read_table(spark, args.stores, "stores"),
+            args.state, cutoff, args.start, args.end, args.format, args.subject, args.weeks)
 
 
 if __name__ == "__main__":

@@ -116,6 +116,22 @@ def run_weekly_category_mart(spark: SparkSession, receipt_lines: str, receipts:
     return spark.read.parquet(output_path)
 
 
+def run_weekly_category_mart_keywords(spark: SparkSession, receipt_lines: str, receipts: str,
+                                      stores: str, products: str, output_path: str,
+                                      keywords: Sequence[str] = SNACK_KEYWORDS,
+                                      start=MART_START, end=MART_END,
+                                      formats: Iterable[str] = CHANNEL_FORMATS) -> DataFrame:
+    """Entry point of the several-keyword mart; overwrites ``output_path``."""
+    mart = build_weekly_category_mart_keywords(
+        read_table(spark, receipt_lines, "receipt_lines"),
+        read_table(spark, receipts, "receipts"),
+        read_table(spark, stores, "stores"),
+        read_table(spark, products, "products"),
+        keywords, start, end, formats)
+    write_parquet(mart, output_path)
+    return spark.read.parquet(output_path)
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
     return tuple(read_from_folder(spark, folder, t)
                  for t in ("receipt_lines", "receipts", "stores", "products"))
