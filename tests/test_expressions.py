@@ -71,3 +71,11 @@ def test_control_pool_is_the_complement_of_arm_one(spark):
     assert len(pool) == 5 * 9
     members = {(r.iteration, r.store_id) for r in arm1.collect()}
     assert not members & {(r.iteration, r.store_id) for r in pool}
+
+
+def test_array_except_keeps_the_order_of_its_first_argument(spark):
+    """Greedy matching takes the first neighbour left after removing unavailable stores."""
+    row = spark.range(1).select(
+        F.array_except(F.array(*[F.lit(v) for v in (9, 3, 7, 1, 8, 2)]),
+                       F.array(F.lit(7), F.lit(5), F.lit(9))).alias("left")).first()
+    assert row.left == [3, 1, 8, 2]

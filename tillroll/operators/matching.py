@@ -14,10 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.functions import as_date
 
@@ -103,54 +101,34 @@ def greedy_matching(arm1: DataFrame, neighbours: DataFrame) -> DataFrame:
 
     ``arm1`` has ``group_size, iteration, store_id``; ``neighbours`` comes from
     ``neighbour_lists``, every store with the same number m >= 2k - 1 of
-    entries. Each trial becomes one row: its arm-1 ids in ascending order and
-    their neighbour lists flattened with stride m (k * m ids, bounded by the
-    store count). Trials are independent, so the rows are processed in parallel;
-    the sequential choice inside a trial, which Spark's column functions cannot
-    express efficiently, runs in an Arrow-batched pandas UDF that returns the
-    chosen positions. Ids and distances are then picked by position on the JVM.
-
-    The UDF is nested and uses only pandas, so it travels with the task and
-    workers need nothing from this package.
+    entries. Each trial becomes one row holding its arm-1 stores in ascending
+    id with their neighbour lists (k * m ids, bounded by the store count).
+    Trials are independent rows processed in parallel; inside a trial a
+    higher-order ``aggregate`` walks the arm-1 stores in order and appends, for
+    each, the first of its neighbours that is neither in arm 1 nor chosen
+    earlier (``array_except`` keeps the order of its first argument). A list of
+    2k - 1 neighbours has at most 2k - 2 unavailable entries, so a choice always
+    exists. Everything stays on the JVM.
+
+    Returns ``group_size, iteration, arm1_store, matched_store, distance``.
     """
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def greedy_positions(arm1_ids: pd.Series, flat_ids: pd.Series, stride: pd.Series) -> pd.Series:
-        # Arm-1 stores, in ascending id, each take their nearest store that is
-        # neither in arm 1 nor taken earlier. A list of 2k - 1 neighbours has at
-        # most 2k - 2 unavailable entries, so an available one always exists.
-        chosen = []
-        for ids, flat, m in zip(arm1_ids, flat_ids, stride):
-            used = set(ids.tolist())
-            positions = []
-            for i in range(len(ids)):
-                for j in range(i * m, (i + 1) * m):
-                    other = flat[j]
-                    if other not in used:
-                        used.add(other)
-                        positions.append(j)
-                        break
-                else:
-                    raise ValueError("neighbour list too short for greedy matching")
-            chosen.append(positions)
-        return pd.Series(chosen)
-
     trials = (arm1.join(neighbours, "store_id")
               .groupBy("group_size", "iteration")
               .agg(F.array_sort(F.collect_list(F.struct("store_id", "neighbour_ids", "neighbour_dists")))
                    .alias("_t")))
-    trials = trials.select(
-        "group_size", "iteration",
-        F.transform("_t", lambda x: x["store_id"]).alias("_arm1"),
-        F.flatten(F.transform("_t", lambda x: x["neighbour_ids"])).alias("_ids"),
-        F.flatten(F.transform("_t", lambda x: x["neighbour_dists"])).alias("_dists"),
-    ).withColumn("_pos", greedy_positions(
-        "_arm1", "_ids", (F.size(F.col("_ids")) / F.size(F.col("_arm1"))).cast("int")))
-    pairs = trials.select("group_size", "iteration", "_ids", "_dists",
-                          F.explode(F.arrays_zip(F.col("_arm1").alias("a"), F.col("_pos").alias("p"))).alias("_z"))
+    arm_ids = F.transform("_t", lambda x: x["store_id"])
+    chosen = F.aggregate(
+        "_t", F.array().cast("array<bigint>"),
+        lambda taken, x: F.array_append(
+            taken, F.element_at(F.array_except(x["neighbour_ids"], F.concat(arm_ids, taken)), 1)))
+    pairs = trials.select("group_size", "iteration",
+                          F.explode(F.arrays_zip(F.col("_t").alias("t"), chosen.alias("m"))).alias("_z"))
+    matched = F.col("_z.m")
+    position = F.array_position("_z.t.neighbour_ids", matched).cast("int")
     return pairs.select(
         F.col("group_size").cast("int").alias("group_size"),
         F.col("iteration").cast("int").alias("iteration"),
-        F.col("_z.a").alias("arm1_store"),
-        F.element_at("_ids", F.col("_z.p") + 1).alias("matched_store"),
-        F.element_at("_dists", F.col("_z.p") + 1).alias("distance"))
+        F.col("_z.t.store_id").alias("arm1_store"),
+        F.when(matched.isNull(), F.raise_error(F.lit("neighbour list too short for greedy matching")))
+        .otherwise(matched).alias("matched_store"),
+        F.element_at("_z.t.neighbour_dists", position).alias("distance"))
