@@ -234,7 +234,7 @@ def aa_random_std_theory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return random_std_theory(trials.panel, AA_SIZES)
 
 
-# Reference statements in plain SQL (DuckDB dialect) over views named after the
+# Plain-SQL statements of the same results (DuckDB dialect) over views named after the
 # tables. The draws use the same MD5 keys as the jobs, so they are reproducible.
 _PANEL_CTE = """
 WITH revenue AS (

@@ -131,7 +131,7 @@ def card_favourite_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return most_frequent_value(card_weekday_visits(spark, tables_dir), "weekday")
 
 
-# Reference statements in plain SQL (DuckDB dialect) over views named after the
+# Plain-SQL statements of the same results (DuckDB dialect) over views named after the
 # tables. DuckDB numbers weekdays from Sunday = 0, hence the + 1.
 ENRICHED_LOYALTY_RECEIPTS_SQL = """
 SELECT h.loyalty_card_no, h.rtl_txn_dt, h.rtl_txn_id,

@@ -55,7 +55,7 @@ def repeated_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_rows(read_from_folder(spark, tables_dir, "receipt_lines"))
 
 
-# Reference statements in plain SQL (DuckDB dialect) over views named after the tables.
+# Plain-SQL statements of the same results (DuckDB dialect) over views named after the tables.
 RECEIPTS_LATEST_VERSION_SQL = """
 SELECT rtl_txn_id, store_id, rtl_txn_dt, loyalty_card_no, turnover_no_vat_amt, load_ts FROM (
   SELECT *, row_number() OVER (

@@ -137,7 +137,7 @@ def store_nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
         "store_id", "rank", "other_id", "distance")
 
 
-# Reference statements in plain SQL (DuckDB dialect) over views named after the tables.
+# Plain-SQL statements of the same results (DuckDB dialect) over views named after the tables.
 RECEIPTS_IN_PERIOD_WITH_WEEK_SQL = """
 SELECT store_id, rtl_txn_dt, CAST(weekofyear(rtl_txn_dt) AS INTEGER) AS week, turnover_no_vat_amt
 FROM receipts

@@ -183,7 +183,7 @@ def channel_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stores_by_format(read_from_folder(spark, tables_dir, "stores"), CHANNEL_FORMATS)
 
 
-# Reference statements of the same results in plain SQL (DuckDB dialect), over
+# Plain-SQL statements of the same results (DuckDB dialect), over
 # views named after the tables; the tests compare the jobs with them.
 _MART_SELECT = """
 SELECT CASE s.financial_unit_format_dk WHEN 'S' THEN 'Offline' WHEN 'O' THEN 'Online' END AS shop_type,
