@@ -33,10 +33,11 @@ def mean_diffs(membership: DataFrame, panel: DataFrame) -> DataFrame:
     """Per trial: both arms as sorted id arrays and arm 1 minus arm 2."""
     weekly = (membership.join(panel, "store_id")
               .groupBy(*TRIAL, "arm", "week").agg(F.avg("total_rto").alias("_week_mean")))
-    arm_value = weekly.groupBy(*TRIAL, "arm").agg(F.avg("_week_mean").alias("_arm_value"))
-    diffs = arm_value.groupBy(*TRIAL).agg(
-        (F.max(F.when(F.col("arm") == 1, F.col("_arm_value")))
-         - F.max(F.when(F.col("arm") == 2, F.col("_arm_value")))).cast("double").alias("mean_diff"))
+    # Each (arm, week) is one row, so an arm's value is the average of its rows'
+    # weekly means (NULL weeks skipped): one aggregation per trial for both arms.
+    diffs = weekly.groupBy(*TRIAL).agg(
+        (F.avg(F.when(F.col("arm") == 1, F.col("_week_mean")))
+         - F.avg(F.when(F.col("arm") == 2, F.col("_week_mean")))).cast("double").alias("mean_diff"))
     arms = membership.groupBy(*TRIAL).agg(
         F.array_sort(F.collect_list(F.when(F.col("arm") == 1, F.col("store_id")))).alias("arm1"),
         F.array_sort(F.collect_list(F.when(F.col("arm") == 2, F.col("store_id")))).alias("arm2"))
