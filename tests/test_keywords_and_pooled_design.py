@@ -1,4 +1,5 @@
-"""The several-keyword mart and the A/A comparison pooled over subjects.
+"""The several-keyword mart, the A/A comparison pooled over subjects and the
+minimum detectable effect.
 
 The several-keyword mart must equal, keyword by keyword, the single-keyword
 mart; the pooled comparison must run the same design on the format's stores of
@@ -16,7 +17,7 @@ import pytest
 
 from compare import compare
 from tillroll.operators.filters import products_by_keywords
-from tillroll.operators.experiments import aa_summary
+from tillroll.operators.experiments import aa_summary, minimum_detectable_effect
 from tillroll.plans import aa_design, weekly_mart
 from tillroll.plans.weekly_mart import build_weekly_category_mart, build_weekly_category_mart_keywords
 from tillroll.sources import PRODUCTS, RECEIPT_LINES, RECEIPTS, STORES, read_from_folder
@@ -88,3 +89,31 @@ def test_pooled_design_uses_every_subject(spark, sf01):
         values = np.array([o.mean_diff for o in outcomes if o.method == method and o.group_size == k])
         assert row.mean == pytest.approx(values.mean(), rel=1e-9, abs=1e-6)
         assert row.std == pytest.approx(values.std(), rel=1e-9, abs=1e-6)
+
+
+def test_minimum_detectable_effect_by_hand(spark):
+    """z(0.975) + z(0.8) = 1.959964 + 0.841621 = 2.801585 times the population std."""
+    outcomes = spark.createDataFrame(
+        [("random", 5, i, [], [], v) for i, v in enumerate([-30.0, 10.0, 20.0, 0.0])]
+        + [("nearest", 5, i, [], [], v) for i, v in enumerate([-3.0, 1.0, 2.0, 0.0])],
+        "method string, group_size int, iteration int, arm1 array<bigint>, arm2 array<bigint>, mean_diff double")
+    panel = spark.createDataFrame([(1, 9, Decimal("100.00")), (1, 10, Decimal("300.00")), (2, 9, None)],
+                                  "store_id bigint, week int, total_rto decimal(28,2)")
+    rows = {r.method: r for r in minimum_detectable_effect(aa_summary(outcomes), panel).collect()}
+    for method, values in (("random", [-30.0, 10.0, 20.0, 0.0]), ("nearest", [-3.0, 1.0, 2.0, 0.0])):
+        std = np.array(values).std()
+        assert rows[method].std == pytest.approx(std)
+        assert rows[method].mde == pytest.approx(2.801585 * std, rel=1e-6)
+        assert rows[method].mde_share == pytest.approx(2.801585 * std / 200.0, rel=1e-6)
+    assert rows["nearest"].mde < rows["random"].mde
+    with pytest.raises(ValueError):
+        minimum_detectable_effect(aa_summary(outcomes), panel, alpha=0)
+
+
+def test_minimum_detectable_effect_query_on_sample(spark, sf1):
+    rows = aa_design.aa_minimum_detectable_effect(spark, sf1).collect()
+    summary = {(r.method, r.group_size): r.std for r in aa_design.aa_design_comparison(spark, sf1).collect()}
+    assert {(r.method, r.group_size) for r in rows} == set(summary) and rows
+    for r in rows:
+        assert r.mde == pytest.approx(2.801585 * summary[(r.method, r.group_size)], rel=1e-6)
+        assert 0 < r.mde_share

@@ -9,6 +9,7 @@ not depend on partitioning or summation order; it becomes a double at the end.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,3 +108,23 @@ def random_std_theory(panel: DataFrame, sizes: Sequence[int]) -> DataFrame:
                          F.col("n_stores").cast("bigint").alias("n_stores"), "store_mean_var")
             .withColumn("group_size", F.col("group_size").cast("int"))
             .withColumn("theory_std", F.sqrt(F.lit(2.0) * F.col("store_mean_var") / F.col("group_size"))))
+
+
+def minimum_detectable_effect(summary: DataFrame, panel: DataFrame, alpha: float = 0.05,
+                              power: float = 0.8) -> DataFrame:
+    """The smallest true difference a test of each design and size would detect.
+
+    With the A/A spread ``std`` of the no-treatment difference, a two-sided
+    test at level ``alpha`` with the given ``power`` detects differences of
+    (z(1 - alpha/2) + z(power)) * std; z is the standard normal quantile. The
+    share divides that by the panel's mean store-week revenue. Returns
+    ``method, group_size, std, mde, mde_share``.
+    """
+    if not (0 < alpha < 1 and 0 < power < 1):
+        raise ValueError("alpha and power must lie strictly between 0 and 1")
+    factor = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    # One number per panel, computed by a global aggregate.
+    level = panel.agg(F.avg("total_rto").cast("double").alias("_level")).first()["_level"]
+    mde = F.col("std") * F.lit(factor)
+    share = F.try_divide(mde, F.lit(level).cast("double"))
+    return summary.select(*SERIES, "std", mde.alias("mde"), share.alias("mde_share"))

@@ -27,6 +27,7 @@ from tillroll.operators.experiments import (
     aa_summary,
     arm_membership,
     mean_diffs,
+    minimum_detectable_effect,
     random_std_theory,
 )
 from tillroll.operators.matching import (
@@ -223,6 +224,12 @@ def aa_design_comparison_by_format(spark: SparkSession, tables_dir: str) -> Data
     return aa_summary(trials.outcomes())
 
 
+def aa_minimum_detectable_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per design and size, the smallest difference a test would detect (5% level, 80% power)."""
+    trials = _trials(spark, tables_dir, check_complete=True)
+    return minimum_detectable_effect(aa_summary(trials.outcomes()), trials.panel)
+
+
 def aa_outcome_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50-bin density histogram of each design and size's outcomes."""
     return aa_histogram(_trials(spark, tables_dir, check_complete=True).outcomes(), AA_BINS)
