@@ -66,6 +66,8 @@ def test_aa_entry_point_writes_summary_and_histogram(spark, sf1, scratch):
     assert hist.count() == 2 * 50
     trials = spark.read.parquet(os.path.join(out, "trials"))
     assert trials.count() == 2 * 200
+    mde = {(r.method, r.group_size): r.mde for r in spark.read.parquet(os.path.join(out, "mde")).collect()}
+    assert mde == pytest.approx({(r.method, r.group_size): 2.801585 * r.std for r in summary.collect()}, rel=1e-6)
     with pytest.raises(ValueError, match="unknown A/A design"):
         run_aa_design_comparison(spark, table_path(sf1, "receipts"), table_path(sf1, "stores"), out,
                                  AADesign(methods=("random", "closest")))

@@ -158,12 +158,14 @@ def trials_from_tables(receipts: DataFrame, stores: DataFrame, design: AADesign,
 
 def run_aa_design_comparison(spark: SparkSession, receipts: str, stores: str, output_path: str,
                              design: AADesign | None = None) -> DataFrame:
-    """Entry point: run every trial once and write outcomes, summary and histogram.
+    """Entry point: run every trial once and write outcomes, summary, histogram and
+    minimum detectable effects.
 
     Writes ``<output_path>/trials`` (one row per trial), then derives
-    ``<output_path>/summary`` and ``<output_path>/histogram`` from that written
-    table, so both come from the same trials and the trial lineage is cut.
-    An unknown method or an incomplete panel is rejected with a clear error.
+    ``<output_path>/summary``, ``<output_path>/histogram`` and
+    ``<output_path>/mde`` from that written table, so all come from the same
+    trials and the trial lineage is cut. An unknown method or an incomplete
+    panel is rejected with a clear error.
     """
     design = design or AADesign()
     trials = trials_from_tables(read_table(spark, receipts, "receipts"),
@@ -172,7 +174,9 @@ def run_aa_design_comparison(spark: SparkSession, receipts: str, stores: str, ou
     outcomes = spark.read.parquet(f"{output_path}/trials")
     write_parquet(aa_summary(outcomes), f"{output_path}/summary", single_file=True)
     write_parquet(aa_histogram(outcomes, design.bins), f"{output_path}/histogram", single_file=True)
-    return spark.read.parquet(f"{output_path}/summary")
+    summary = spark.read.parquet(f"{output_path}/summary")
+    write_parquet(minimum_detectable_effect(summary, trials.panel), f"{output_path}/mde", single_file=True)
+    return summary
 
 
 def _trials(spark: SparkSession, tables_dir: str, check_complete: bool = False) -> AATrials:
