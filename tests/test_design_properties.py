@@ -7,6 +7,7 @@ Outcomes: exact given the arms. Histogram: counts and areas add up.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 from decimal import Decimal
@@ -150,3 +151,17 @@ def test_random_design_spread_matches_theory(spark):
     for k in (5, 20):
         # 2 S^2 / k is exact; 1,000 trials estimate the spread to about 2%.
         assert stds[k] == pytest.approx(theory[k], rel=0.10)
+
+
+def test_draw_ranks_equal_brute_force_md5(spark):
+    """Ranks follow the MD5 of seed:method:size:iteration:unit, ties to the smaller unit."""
+    ids = [7, 8, 11, 15, 23, 42, 99, 100, 1000, 12345]
+    units = spark.createDataFrame([(i,) for i in ids], "store_id bigint")
+    specs = [("random", 2, 4), ("nearest", 3, 3), ("random", 4, 8)]
+    got = sorted(tuple(r) for r in ranked_draws(units, specs, 6, seed=328).collect())
+    expected = []
+    for method, k, depth in specs:
+        for it in range(6):
+            keys = sorted((hashlib.md5(f"328:{method}:{k}:{it}:{u}".encode()).hexdigest(), u) for u in ids)
+            expected += [(method, k, it, u, rank + 1) for rank, (_, u) in enumerate(keys[:depth])]
+    assert got == sorted(expected)

@@ -11,13 +11,15 @@ smallest of exchangeable keys gives every k-set the same chance, and the first
 chance.
 
 Trials become rows: each unit row is expanded over the trial list by generators
-(no join), then a window per trial ranks the units. A trial's window holds one
+(no join), then a window per trial ranks the units, one window per design so
+that each keeps only its own depth before the shuffle. A trial's window holds one
 row per unit, and the units are bounded by the store dimension.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,30 +68,30 @@ def ranked_draws(units: DataFrame, specs: Sequence[tuple[str, int, int]], iterat
     """Units ranked by draw key within each trial, keeping ranks up to each spec's depth.
 
     ``specs`` holds (method, group_size, depth) triples. Returns
-    ``method, group_size, iteration, <unit>, draw_rank``.
+    ``method, group_size, iteration, <unit>, draw_rank``. Each spec gets its
+    own window with its depth as a literal limit, so Spark keeps only that many
+    rows per trial in every task before the shuffle (``WindowGroupLimit``).
     """
     if not specs:
         return units.sparkSession.createDataFrame(
             [], f"method string, group_size int, iteration int, {unit} bigint, draw_rank int")
-    spec_col = F.array(*[F.struct(F.lit(m).alias("method"), F.lit(int(k)).alias("group_size"),
-                                  F.lit(int(d)).alias("depth")) for m, k, d in specs])
-    max_depth = max(d for _, _, d in specs)
-    # The unit list is small and usually sits in one partition; spreading the
-    # (unit, design) rows first makes the expansion over iterations and the
-    # draw keys run in parallel rather than in one task.
+    # The unit list is small and usually sits in one partition; spreading it
+    # first makes the expansion over iterations and the draw keys run in
+    # parallel rather than in one task.
     spread = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (units.select(unit, F.explode(spec_col).alias("_spec"))
-            .repartition(spread, unit, "_spec")
-            .select(unit, "_spec.*",
-                    F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"))
-            .withColumn("iteration", F.col("iteration").cast("int"))
-            .withColumn("_key", draw_key(seed, unit=unit)))
+    spread_units = units.select(unit).repartition(spread, unit)
     order = Window.partitionBy("method", "group_size", "iteration").orderBy("_key", unit)
-    return (rows.withColumn("draw_rank", F.row_number().over(order))
-            .where(F.col("draw_rank") <= F.lit(max_depth))
-            .where(F.col("draw_rank") <= F.col("depth"))
-            .select("method", "group_size", "iteration", unit,
-                    F.col("draw_rank").cast("int").alias("draw_rank")))
+    frames = []
+    for method, group_size, depth in specs:
+        rows = (spread_units
+                .select(unit, F.lit(method).alias("method"), F.lit(int(group_size)).alias("group_size"),
+                        F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"))
+                .withColumn("_key", draw_key(seed, unit=unit)))
+        frames.append(rows.withColumn("draw_rank", F.row_number().over(order))
+                      .where(F.col("draw_rank") <= F.lit(int(depth)))
+                      .select("method", "group_size", "iteration", unit,
+                              F.col("draw_rank").cast("int").alias("draw_rank")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def design_specs(methods: Sequence[str], sizes: Sequence[int]) -> list[tuple[str, int, int]]:
