@@ -206,6 +206,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(rows, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int = ESCAPE) -> Dictionary:
+    """All words from some count on, at most ``most``.
+
+    The count is found from the number of words per eighth of a power of two, so
+    that only the chosen words are sorted and sent to the driver.
+    """
+    step = F.floor(F.log2("c") * 8)
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("c").alias("least"))
+    room, least = most, None
+    for row in sorted(steps.collect(), key=lambda r: -r["step"]):
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["least"]
+    found = counts.where(F.col("c") >= F.lit(least)).orderBy(F.desc("c"), "word").toArrow()
+    return Dictionary(found["word"].cast(pa.binary()).to_pylist(), found["c"].to_numpy())
+
+
 def context_counts(docs: DataFrame, dictionary) -> np.ndarray:
     """How often each word and byte followed each context: ``WORDS``, then ``BYTES``, in one array."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +262,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.where(~F.col("held_out"))
     counts = cut_lineage(word_counts(learned))
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    frequent = counts.orderBy(F.desc("c"), "word").limit(ESCAPE).toArrow()
     context = docs.sparkSession.sparkContext
-    dictionary = context.broadcast(Dictionary(frequent["word"].cast(pa.binary()).to_pylist(), frequent["c"].to_numpy()))
+    dictionary = context.broadcast(frequent_words(counts))
     seen = context_counts(learned, dictionary)
     tables = context.broadcast(fit_tables(seen, dictionary.value))
     del seen
