@@ -21,7 +21,6 @@ from tillroll.functions import (
     week_start,
     weekday_sunday_first,
 )
-from tillroll.operators.sampling import control_pool, ranked_draws, sampled_units
 
 
 def test_calendar_functions(spark):
@@ -64,15 +63,6 @@ def test_utc_date_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
-def test_control_pool_is_the_complement_of_arm_one(spark):
-    units = spark.range(12).select(F.col("id").alias("store_id"))
-    arm1 = sampled_units(ranked_draws(units, [("nearest", 3, 3)], 5, seed=1)).drop("method")
-    pool = control_pool(units, arm1).collect()
-    assert len(pool) == 5 * 9
-    members = {(r.iteration, r.store_id) for r in arm1.collect()}
-    assert not members & {(r.iteration, r.store_id) for r in pool}
-
-
 def test_array_except_keeps_the_order_of_its_first_argument(spark):
     """Greedy matching takes the first neighbour left after removing unavailable stores."""
     row = spark.range(1).select(

@@ -54,9 +54,8 @@ def panel_matrix(panel: DataFrame, weeks: list[int]) -> DataFrame:
 def require_complete(matrix: DataFrame) -> DataFrame:
     """Fail the job at runtime if any store's vector has a NULL week."""
     incomplete = F.exists("weekly_rto_exact", lambda v: v.isNull())
-    checked = F.when(incomplete, F.raise_error(F.lit(PANEL_INCOMPLETE))).otherwise(
-        F.col("weekly_rto_exact"))
-    return matrix.withColumn("weekly_rto_exact", checked)
+    # As a filter the check also runs when no column of the result is read.
+    return matrix.where(F.when(incomplete, F.raise_error(F.lit(PANEL_INCOMPLETE)).cast("boolean")).otherwise(True))
 
 
 def pair_distances(matrix: DataFrame) -> DataFrame:

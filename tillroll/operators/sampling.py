@@ -37,8 +37,8 @@ def check_methods(methods: Iterable[str]) -> list[str]:
 
 
 def feasible_sizes(n_units: int, sizes: Iterable[int]) -> list[int]:
-    """Group sizes k with two disjoint groups available (2k <= N)."""
-    return [int(k) for k in sizes if 0 < 2 * int(k) <= n_units]
+    """Distinct group sizes k with two disjoint groups available (2k <= N)."""
+    return [k for k in dict.fromkeys(map(int, sizes)) if 0 < 2 * k <= n_units]
 
 
 def trial_grid(units: DataFrame, methods: Sequence[str], sizes: Sequence[int],
@@ -46,7 +46,7 @@ def trial_grid(units: DataFrame, methods: Sequence[str], sizes: Sequence[int],
     """Every method x feasible size x iteration, derived from the unit count."""
     methods = check_methods(methods)
     counted = units.agg(F.count(F.lit(1)).alias("_n"))
-    sizes_col = F.filter(F.array(*[F.lit(int(k)) for k in sizes]),
+    sizes_col = F.filter(F.array(*[F.lit(k) for k in dict.fromkeys(map(int, sizes))]),
                          lambda k: (k * 2 <= F.col("_n")) & (k > 0))
     return (counted
             .select(F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"), sizes_col.alias("_k"))
@@ -111,24 +111,3 @@ def random_groups(draws: DataFrame, unit: str = "store_id") -> DataFrame:
             .select("group_size", "iteration",
                     F.when(F.col("draw_rank") <= F.col("group_size"), F.lit(1)).otherwise(F.lit(2))
                     .alias("arm"), unit))
-
-
-def control_pool(units: DataFrame, arm1: DataFrame, unit: str = "store_id") -> DataFrame:
-    """Per trial, the units outside its first arm: the candidates for matching.
-
-    ``arm1`` has ``group_size, iteration, <unit>``. Every unit row is expanded
-    over the trials of its size by generators and the arm is removed with an
-    anti-join on (trial, unit); the result has trials x (N - k) rows.
-    """
-    trials = arm1.select("group_size", "iteration").distinct()
-    sizes = [r["group_size"] for r in trials.select("group_size").distinct().collect()]
-    if not sizes:
-        return arm1.select("group_size", "iteration", unit)
-    iterations = trials.agg(F.max("iteration").alias("m")).first()["m"] + 1
-    expanded = (units.select(unit, F.explode(F.array(*[F.lit(int(k)) for k in sizes])).alias("group_size"))
-                .select(unit, "group_size",
-                        F.explode(F.sequence(F.lit(0), F.lit(iterations - 1))).alias("iteration"))
-                .withColumn("iteration", F.col("iteration").cast("int")))
-    present = expanded.join(trials, ["group_size", "iteration"], "left_semi")
-    return present.join(arm1.select("group_size", "iteration", unit), ["group_size", "iteration", unit],
-                        "left_anti").select("group_size", "iteration", unit)

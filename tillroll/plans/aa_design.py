@@ -202,7 +202,7 @@ def aa_random_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aa_matched_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arm-1 stores and their greedily matched control stores, per nearest-design trial."""
-    return _trials(spark, tables_dir).matches()
+    return _trials(spark, tables_dir, check_complete=True).matches()
 
 
 def aa_mean_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:

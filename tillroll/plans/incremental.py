@@ -215,13 +215,18 @@ def _mart_dimensions(stores: DataFrame, products: DataFrame, keyword: str | None
     return shops, plues
 
 
+def mart_parameters(start, end, keyword: str | None, formats: Iterable[str]) -> dict:
+    """What a stored weekly mart depends on besides its input rows."""
+    return {"start": start, "end": end, "keyword": keyword, "formats": list(formats)}
+
+
 def update_weekly_category_mart(lines: DataFrame, receipts: DataFrame, stores: DataFrame,
                                 products: DataFrame, state_path: str, cutoff,
                                 start=MART_START, end=MART_END, keyword: str | None = MART_KEYWORD,
                                 formats: Iterable[str] = CHANNEL_FORMATS) -> DataFrame:
     """One incremental run of the weekly mart up to ``cutoff``; returns the stored mart."""
     spark = lines.sparkSession
-    log = CommitLog(spark, state_path)
+    log = CommitLog(spark, state_path, mart_parameters(start, end, keyword, formats))
     last = log.last()
     cut = epoch_micros(cutoff)
     if last is not None and cut <= last["cutoff_us"]:
@@ -265,7 +270,7 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
     folded into one base, committed with the run.
     """
     spark = receipts.sparkSession
-    log = CommitLog(spark, state_path)
+    log = CommitLog(spark, state_path, {"start": start, "end": end, "format": unit_format, "months": month_num})
     last = log.last()
     cut = epoch_micros(cutoff)
     if last is not None and cut <= last["cutoff_us"]:
@@ -314,7 +319,8 @@ def update_store_week_panel(receipts: DataFrame, stores: DataFrame, state_path:
     store enters or leaves the panel as late receipts fill or add weeks.
     """
     spark = receipts.sparkSession
-    log = CommitLog(spark, state_path)
+    log = CommitLog(spark, state_path, {"start": start, "end": end, "format": unit_format, "subject": subject,
+                                        "weeks": weeks_num})
     last = log.last()
     cut = epoch_micros(cutoff)
     if last is not None and cut <= last["cutoff_us"]:

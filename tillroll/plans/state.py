@@ -14,6 +14,7 @@ becomes visible only when its write job commits.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -26,14 +27,23 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("parameters", T.StringType()),
 ])
 
 
 class CommitLog:
-    """The commit records of one job's state folder."""
+    """The commit records of one job's state folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A job passes the ``parameters`` its stored tables depend on. They are kept with
+    every commit, and a run with others is refused, since its rows would be merged
+    with rows of another result. Readers pass none.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parameters: dict | None = None):
         self.spark = spark
+        self.parameters = None if parameters is None else json.dumps(
+            {k: sorted(v) if isinstance(v, (list, tuple, set)) else v for k, v in parameters.items()},
+            sort_keys=True, ensure_ascii=False, default=str)
         self.root = root.rstrip("/")
         self.path = f"{self.root}/_commits"
         self._records: list[Row] | None = None
@@ -48,8 +58,14 @@ class CommitLog:
             try:
                 df = self.spark.read.schema(COMMIT_SCHEMA).json(self.path)
                 self._records = sorted(df.collect(), key=lambda r: r["version"])
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._records = []
+            stored = self._records[-1]["parameters"] if self._records else None
+            if self.parameters and stored and stored != self.parameters:
+                raise ValueError(f"the state in {self.root} was built with {stored}, not {self.parameters}; "
+                                 "use another state folder")
         return self._records
 
     def last(self) -> Row | None:
@@ -63,7 +79,7 @@ class CommitLog:
     def commit(self, version: int, tables: dict[str, str], cutoff_us: int | None = None,
                batch_id: int | None = None) -> None:
         """Make ``tables`` the current state; ``cutoff_us`` is in epoch microseconds."""
-        record = [(version, cutoff_us, batch_id, tables, dt.datetime.now(dt.timezone.utc))]
+        record = [(version, cutoff_us, batch_id, tables, dt.datetime.now(dt.timezone.utc), self.parameters)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self.path)
         self._records = None
 

@@ -4,12 +4,11 @@ The jobs are written for large clusters: adaptive query execution re-plans
 joins and coalesces shuffle partitions from runtime statistics, and its skew-join
 handling splits the partitions of hot keys (for example the cashier loyalty cards
 that hold a few percent of all receipts). Callers that already own a session keep
-it; ``get_session`` only fills in settings that are not set yet.
+it with its settings.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,7 +26,15 @@ RECOMMENDED_CONF = {
 
 def get_session(app_name: str = "tillroll", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, or build one with the recommended settings."""
+    """Return the active session with its settings, or build one with the recommended settings.
+
+    ``conf`` is applied in both cases.
+    """
+    active = SparkSession.getActiveSession()
+    if active:
+        for key, value in (conf or {}).items():
+            active.conf.set(key, value)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -64,7 +71,4 @@ def new_state_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's state."""
     root = checkpoint_root(spark)
     sep = "" if root.endswith("/") else "/"
-    path = f"{root}{sep}tillroll/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}{sep}tillroll/{purpose}/{uuid.uuid4().hex}"

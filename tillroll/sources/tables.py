@@ -60,8 +60,12 @@ def _is_path(source: str) -> bool:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's columns by name, cast to the declared types.
+
+    A subject code that is no number becomes NULL; other malformed values are errors.
+    """
+    return df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name == "federal_subject_dk"
+                        else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.filters import lines_in_period, loyalty_receipts
 from tillroll.operators.joins import star_join
-from tillroll.plans.incremental import MART_SCHEMA, _mart_dimensions, apply_mart_delta
+from tillroll.plans.incremental import MART_SCHEMA, _mart_dimensions, mart_parameters, apply_mart_delta
 from tillroll.plans.state import CommitLog
 from tillroll.plans.weekly_mart import CHANNEL_FORMATS, MART_END, MART_KEYWORD, MART_START
 from tillroll.sources import RECEIPT_LINES, RECEIPTS
@@ -73,9 +73,12 @@ class WeeklyMartBatchWriter:
         self.state_path = state_path
         self.start, self.end, self.keyword, self.formats = start, end, keyword, tuple(formats)
 
+    def log(self, spark: SparkSession) -> CommitLog:
+        return CommitLog(spark, self.state_path, mart_parameters(self.start, self.end, self.keyword, self.formats))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = CommitLog(spark, self.state_path)
+        log = self.log(spark)
         last = log.last()
         if last is not None and last["batch_id"] is not None and batch_id <= last["batch_id"]:
             return
@@ -115,6 +118,7 @@ def start_weekly_mart_stream(spark: SparkSession, receipts_path: str, lines_path
                              **params) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the sources are drained."""
     writer = WeeklyMartBatchWriter(stores, products, f"{state_path}/mart", **params)
+    writer.log(spark).records()  # refuses state of other parameters before the stream starts
     stream = arrivals(spark, receipts_path, lines_path, max_files_per_trigger).writeStream \
         .foreachBatch(writer).option("checkpointLocation", f"{state_path}/checkpoint")
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")

@@ -34,12 +34,13 @@ from tillroll.sources import RECEIPTS
 class PanelBatchWriter:
     """``foreachBatch`` handler committing the panel snapshot of each trigger."""
 
-    def __init__(self, state_path: str, weeks_num: int = PANEL_WEEKS):
+    def __init__(self, state_path: str, weeks_num: int = PANEL_WEEKS, parameters: dict | None = None):
         self.state_path = state_path
+        self.parameters = {**(parameters or {}), "weeks": weeks_num}
         self.weeks_num = weeks_num
 
     def __call__(self, cells: DataFrame, batch_id: int) -> None:
-        log = CommitLog(cells.sparkSession, self.state_path)
+        log = CommitLog(cells.sparkSession, self.state_path, self.parameters)
         last = log.last()
         if last is not None and batch_id <= last["batch_id"]:
             return
@@ -57,8 +58,11 @@ def start_store_week_panel_stream(spark: SparkSession, receipts_path: str, store
     receipts = (spark.readStream.schema(RECEIPTS).option("maxFilesPerTrigger", max_files_per_trigger)
                 .parquet(receipts_path))
     cells = store_week_revenue(panel_rows(receipts, stores, start, end, unit_format, subject))
+    writer = PanelBatchWriter(f"{state_path}/panel", weeks_num,
+                              {"start": start, "end": end, "format": unit_format, "subject": subject})
+    CommitLog(spark, writer.state_path, writer.parameters).records()  # refuses state of other parameters
     stream = (cells.writeStream.outputMode("complete")
-              .foreachBatch(PanelBatchWriter(f"{state_path}/panel", weeks_num))
+              .foreachBatch(writer)
               .option("checkpointLocation", f"{state_path}/checkpoint"))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
     return stream.start()
