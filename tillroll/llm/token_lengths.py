@@ -17,6 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.text import cut_lineage
 from tillroll.sources.tables import read_parquet_table
 
 # How the byte-level vocabularies split a text before merging bytes.
@@ -58,8 +59,8 @@ def limit_report(lengths: DataFrame) -> DataFrame:
     share_within. An empty table gives no rows. Running sums are taken within
     blocks of lengths and over the blocks, so no task sees the whole histogram.
     """
-    counts = (lengths.groupBy("length").agg(F.count("*").alias("n_docs"))
-              .withColumn("block", F.floor(F.col("length") / BLOCK)))
+    counts = cut_lineage(lengths.groupBy("length").agg(F.count("*").alias("n_docs"))
+                         .withColumn("block", F.floor(F.col("length") / BLOCK)))
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("docs"),
                                          F.sum(F.col("length") * F.col("n_docs")).alias("tokens"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
