@@ -2,13 +2,17 @@
 
 A text is a sequence of words with an end mark. Every word is coded as a path of
 binary decisions: frequent words by their number in a dictionary, the others as
-an escape followed by their bytes. For each decision several predictors, each
-knowing another part of the context, state a probability from counts. Their
-log-odds are added with weights that a gate selects by the depth of the decision
-and by how often the fullest context was seen. The weights are learned online,
-one step per batch of decisions, each decision predicted without its own
-occurrence. As contexts are hashed into a fixed number of rows, the mixed
-probabilities of all words fit into a table of known size.
+an escape followed by their bytes. A word outside the dictionary is also predicted
+by how often the corpus holds it; these counts are joined, as they grow with the
+corpus.
+
+For each decision several predictors, each knowing another part of the context,
+state a probability from counts. Their log-odds are added with weights that a
+gate selects by the depth of the decision and by how often the fullest context
+was seen. The weights are learned online, one step per batch of decisions, each
+decision predicted without its own occurrence. As contexts are hashed into a fixed
+number of rows, the mixed probabilities of all words fit into a table of known
+size.
 """
 
 from __future__ import annotations
@@ -175,22 +179,45 @@ def fit_tables(counts: np.ndarray, dictionary: Dictionary) -> tuple[np.ndarray,
     return Mixer(by_word, WORDS).learn().table(), Mixer(by_byte, BYTES).learn().table()
 
 
-def token_scores(words: list[bytes], ids: np.ndarray, by_word: np.ndarray, by_byte: np.ndarray) -> np.ndarray:
-    """log10 probability of each word of a text after the words before it."""
+def token_scores(words: list[bytes], ids: np.ndarray, by_word: np.ndarray,
+                 by_byte: np.ndarray) -> tuple[np.ndarray, dict[bytes, float]]:
+    """log10 probability of each word after the words before it, and of the spelling of each rare word.
+
+    Where a word outside the dictionary comes first in the text, its probability
+    is that of the escape alone: the spelling is weighed against its count later.
+    """
     scores = by_word[word_contexts(ids), ids].astype(float)
     rare, data = spelled(words, ids)
+    spelling = np.zeros(len(words))
     if rare:
         starts = np.cumsum([0, *(len(w) + 1 for w in rare[:-1])])
-        scores[ids == ESCAPE] += np.add.reduceat(by_byte[byte_contexts(data), data], starts, dtype=float)
+        spelling[ids == ESCAPE] = np.add.reduceat(by_byte[byte_contexts(data), data], starts, dtype=float)
     # A word that the text already holds is likelier than the tables say.
     seen, before = {}, []
     for word in words:
         n = seen.get(word, 0)
         before.append(n)
         seen[word] = n + 1
+    before = np.array(before)
+    scores += np.where(before > 0, spelling, 0)
     with np.errstate(divide="ignore"):
-        repeated = np.log(REPEATS * np.array(before) / np.maximum(np.arange(len(words)), 1))
-    return np.logaddexp(np.log(1 - REPEATS) + scores * np.log(10), repeated) / np.log(10)
+        repeated = np.log(REPEATS * before / np.maximum(np.arange(len(words)), 1))
+    mixed = np.logaddexp(np.log(1 - REPEATS) + scores * np.log(10), repeated) / np.log(10)
+    return mixed, dict(zip(rare, spelling[ids == ESCAPE].tolist()))
+
+
+def rare_word_score(spelling: Column, count: Column, rare_tokens: int, rare_once: int) -> Column:
+    """log10 probability of a word outside the dictionary after an escape, from its spelling and its count.
+
+    Of the ``rare_tokens`` such words in training, the ``rare_once`` seen a single
+    time tell how often an escaped word is new.
+    """
+    new = min(1.0, max(0.01, rare_once / rare_tokens)) if rare_tokens else 1.0
+    by_spelling = spelling + F.log10(F.lit(new))
+    if new == 1:
+        return by_spelling
+    by_count = (1 - new) / rare_tokens * count
+    return F.when(count > 0, F.log10(by_count + F.pow(F.lit(10.0), by_spelling))).otherwise(by_spelling)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -254,57 +281,66 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     seen in training), train_tokens, base_score (log10 probability by word counts
     with one added), score (log10 probability by the mixing model) and
     bits_per_byte of the lower-cased words with single blanks. A NULL or empty
-    text is an end mark alone. The executors receive the dictionary and the two
+    text is an end mark alone. Every row is scored on its own, also if its doc_id is
+    NULL or repeated. The executors receive the dictionary and the two
     probability tables, about 55 MB whatever the size of the corpus; counts of
     rarer words are joined.
     """
-    docs = docs.select("doc_id", "text", (~F.coalesce(training, F.lit(False))).alias("held_out"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(training, F.lit(False))).alias("held_out"))
     learned = docs.where(~F.col("held_out"))
     counts = cut_lineage(word_counts(learned))
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count("*").alias("v"),
+                       F.count_if(F.col("c") == 1).alias("once")).first()
     context = docs.sparkSession.sparkContext
-    dictionary = context.broadcast(frequent_words(counts))
+    frequent = frequent_words(counts)
+    rare_tokens = total["n"] - int(frequent.counts.sum())
+    rare_once = total["once"] - int(np.count_nonzero(frequent.counts == 1))
+    dictionary = context.broadcast(frequent)
     seen = context_counts(learned, dictionary)
-    tables = context.broadcast(fit_tables(seen, dictionary.value))
+    tables = context.broadcast(fit_tables(seen, frequent))
     del seen
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_word, by_byte = tables.value
         plus_one = np.append(np.log10(dictionary.value.counts + 1), np.zeros(ESCAPE + 1 - len(dictionary.value.counts)))
         for batch in batches:
-            summaries, docs_of, rare_words, times = [], [], [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), as_bytes(batch.column("text"))):
+            summaries, rows_of, rare_words, times, spellings = [], [], [], [], []
+            numbers = batch.column("row").to_pylist()
+            for number, text in zip(numbers, as_bytes(batch.column("text"))):
                 words = tokens(text)
                 ids = dictionary.value.look_up(words)
-                score = token_scores(words, ids, by_word, by_byte).sum()
+                scores, spelling = token_scores(words, ids, by_word, by_byte)
                 rare = Counter(words[i] for i in np.flatnonzero(ids == ESCAPE))
-                docs_of += [doc] * len(rare)
+                rows_of += [number] * len(rare)
                 rare_words += rare
                 times += rare.values()
-                summaries.append((len(words), len(words) - rare.total(), plus_one[ids].sum(), score,
+                spellings += map(spelling.get, rare)
+                summaries.append((len(words), len(words) - rare.total(), plus_one[ids].sum(), scores.sum(),
                                   sum(map(len, words)) + len(words) - 1))
             n = len(summaries)
             n_tokens, known, logs, score, size = zip(*summaries) if n else ((),) * 5
             # A text's own row must not match a word, nor meet all others under one key.
-            own = [b"\n%d" % i for i in batch.column("doc_id").to_pylist()]
+            own = [b"\n%d" % number for number in numbers]
             rest = [None] * len(times)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([*batch.column("doc_id").to_pylist(), *docs_of], pa.int64()),
+                [pa.array([*numbers, *rows_of], pa.int64()), pa.array([*batch.column("doc_id").to_pylist(), *rest], pa.int64()),
                  pa.array([*own, *rare_words], pa.binary()).cast(pa.string()),
                  pa.array([*batch.column("held_out").to_pylist(), *rest], pa.bool_()),
                  pa.array([0] * n + times, pa.int64()), pa.array([*n_tokens, *rest], pa.int64()),
                  pa.array([*known, *rest], pa.int64()), pa.array([*logs, *rest], pa.float64()),
-                 pa.array([*score, *rest], pa.float64()), pa.array([*size, *rest], pa.int64())],
-                ["doc_id", "word", "held_out", "times", "n_tokens", "known", "logs", "score", "size"])
-
-    parts = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        rows, "doc_id long, word string, held_out boolean, times long, n_tokens long, known long, logs double, "
-              "score double, size long")
-    scored = (parts.join(counts, "word", "left").groupBy("doc_id")
-              .agg(F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
+                 pa.array([*score, *spellings], pa.float64()), pa.array([*size, *rest], pa.int64())],
+                ["row", "doc_id", "word", "held_out", "times", "n_tokens", "known", "logs", "score", "size"])
+
+    parts = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        rows, "row long, doc_id long, word string, held_out boolean, times long, n_tokens long, known long, "
+              "logs double, score double, size long")
+    rare_score = rare_word_score(F.col("score"), F.col("c"), rare_tokens, rare_once)
+    scored = (parts.join(counts, "word", "left").groupBy("row")
+              .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
                    (F.max("known") + F.coalesce(F.sum(F.when(F.col("c") > 0, F.col("times"))), F.lit(0))).alias("n_known"),
                    (F.max("logs") + F.coalesce(F.sum(F.col("times") * F.log10(F.col("c") + 1)), F.lit(0.0))).alias("logs"),
-                   F.max("score").alias("score"), F.max("size").alias("size")))
+                   F.sum(F.when(F.col("times") == 0, F.col("score")).otherwise(rare_score)).alias("score"),
+                   F.max("size").alias("size")))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total["n"] + total["v"] + 1.0))).alias("base_score"),
