@@ -208,7 +208,11 @@ def test_fixity_audit_finds_every_difference(spark, monkeypatch):
     assert warc_fixity.differing_records(records, records).count() == 0
 
 
-def test_model_counts_and_probabilities(docs):
+@pytest.mark.parametrize("most", [5, 100_000])
+def test_model_counts_and_probabilities(docs, monkeypatch, most):
+    # A short dictionary leaves most words to their joined counts.
+    frequent = mixing_model.frequent_words
+    monkeypatch.setattr(mixing_model, "frequent_words", lambda counts: frequent(counts, most))
     held_out = F.col("doc_id") % 2 == 0
     rows = docs.collect()
     counts = Counter(w for r in rows if r.doc_id % 2 for w in mixing_model.tokens((r.text or "").encode()))
@@ -222,6 +226,37 @@ def test_model_counts_and_probabilities(docs):
         assert -math.inf < found.score < 0
 
 
+def test_rare_words_share_their_probability(spark):
+    # Ten rare words seen 1 to 10 times; their counts and the chance of a new word make up one.
+    rows = spark.createDataFrame([(-400.0, n) for n in range(1, 11)] + [(-400.0, None), (0.0, None)], "s double, c long")
+    score = mixing_model.rare_word_score(F.col("s"), F.col("c"), 55, 11)
+    found = [r[0] for r in rows.select(score).collect()]
+    assert sum(10**x for x in found[:10]) == pytest.approx(0.8)
+    assert found[10] == pytest.approx(-400 + math.log10(0.2)) and found[11] == pytest.approx(math.log10(0.2))
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    good, other = " ".join(prose(7)), " ".join(prose(8))
+    rows = [(None, good), (None, other), (4, good), (4, good), (5, good + " end"), (6, other), (None, None)]
+    docs = (spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+            .withColumn("n_chars", F.length("text")).withColumn("n_words", F.lit("clash")).withColumn("kept", F.lit(False))
+            .withColumn("n_removed", F.lit(3)).withColumn("spans", F.lit(None).cast("string")))
+    items = spark.createDataFrame([(1, " ".join(prose(8)[5:20]))], "item_id long, text string")
+
+    def left(result):
+        assert result.columns == docs.columns
+        return Counter((r.doc_id, r.text) for r in result.collect())
+
+    assert left(quality_rules.keep_good_documents(docs)) == Counter(rows[:-1])
+    assert left(boilerplate_lines.drop_shared_lines(docs)) == Counter(rows)
+    assert left(near_duplicates.one_of_each_group(docs)) == Counter([*rows[:3], rows[5], rows[6]])
+    for block in (100_000, 2):
+        assert left(decontaminate.without_benchmark(docs, items, block=block)) == Counter(
+            r for r in rows if r[1] != other)
+    scores = mixing_model.score_texts(docs, F.col("doc_id") > 4).collect()
+    assert Counter((r.doc_id, r.n_tokens) for r in scores) == Counter((i, len(words(t)) + 1) for i, t in rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

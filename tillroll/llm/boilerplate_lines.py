@@ -48,23 +48,26 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sketched.where(sure).select("key", "first_doc").unionByName(counted.select("key", "first_doc"))
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20,
+                        count_as: str = "n_removed") -> DataFrame:
     """``docs`` with the lines removed that at least ``min_sites`` sites share.
 
     ``docs`` has ``doc_id`` (unique), ``text`` and ``source``, the site; other
     columns are kept. Lines shorter than ``min_chars`` characters stay. A
     widespread line stays wherever it occurs in the document of the smallest
-    doc_id that holds it. Adds ``n_removed``. NULL and empty texts are unchanged.
+    doc_id that holds it. Adds the number of removed lines as ``count_as``, a name
+    that ``docs`` must not have. NULL and empty texts and rows without a doc_id are
+    unchanged.
     """
     lines = cut_lineage(text_lines(docs, min_chars))
     spread = cut_lineage(widespread_lines(lines, min_sites))
     removed = (lines.join(spread, "key").where("doc_id <> first_doc")
-               .groupBy("doc_id").agg(F.collect_set("key").alias("_removed"), F.count("*").alias("n_removed")))
+               .groupBy("doc_id").agg(F.collect_set("key").alias("_removed"), F.count("*").alias(count_as)))
     rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", line_key(line)))
     return (docs.join(removed, "doc_id", "left")
             .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-            .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
-            .select(*docs.columns, "n_removed"))
+            .withColumn(count_as, F.coalesce(count_as, F.lit(0)))
+            .select(*docs.columns, count_as))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +78,8 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
 
 def drop_shared_lines(docs: DataFrame) -> DataFrame:
     """``docs`` cleaned, with n_chars brought up to date, without documents that lost all their words."""
-    cleaned = remove_shared_lines(docs)
-    return (cleaned.where((F.col("n_removed") == 0) | (word_count(F.col("text")) > 0))
-            .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars"))
+    cleaned = remove_shared_lines(docs, count_as="_n_removed")
+    return (cleaned.where((F.col("_n_removed") == 0) | (word_count(F.col("text")) > 0))
+            .withColumn("n_chars", F.when(F.col("_n_removed") == 0, F.col("n_chars"))
                         .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.llm.text import as_bytes, cut_lineage
+from tillroll.llm.text import as_bytes, cut_lineage, whole_rows
 from tillroll.sources.tables import read_parquet_table
 
 # Words are runs of ASCII letters and digits and of all other non-ASCII characters.
@@ -86,6 +88,19 @@ def word_frequency(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     return {r["word"].encode(): r["n"] for r in found.toLocalIterator()}
 
 
+def window_indexes(docs: DataFrame, items: DataFrame, width: int, block: int) -> list:
+    """Broadcast indexes of all windows of ``items``, each of about ``block`` windows at most."""
+    windows = cut_lineage(item_windows(items, width))
+    blocks = max(1, -(-windows.count() // block))
+    numbered = windows.withColumn("block", F.pmod(F.xxhash64("window"), F.lit(blocks)))
+    indexes = []
+    for b in range(blocks):
+        part = [(r["window"].encode(), r["item_ids"]) for r in numbered.where(F.col("block") == b).toLocalIterator()]
+        frequency = word_frequency(docs, {w for window, _ in part for w in window.split()}) if part else {}
+        indexes.append(docs.sparkSession.sparkContext.broadcast(WindowIndex(part, frequency)))
+    return indexes
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, block: int = 100_000) -> DataFrame:
     """Where documents hold benchmark windows.
 
@@ -95,20 +110,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, block: in
     as strings). Texts without words have no spans; without items nothing is
     found. A NULL item_id cannot be reported and is left out of item_ids.
 
-    The tasks hold at most ``block`` windows at once. A larger benchmark is
-    searched block by block, one pass over the documents each.
+    The tasks hold about ``block`` windows at once. A larger benchmark is searched
+    block by block, one pass over the documents each; rows that share a doc_id are
+    then reported as one.
     """
-    windows = cut_lineage(item_windows(items, width))
-    blocks = max(1, -(-windows.count() // block))
-    numbered = windows.withColumn("block", F.pmod(F.xxhash64("window"), F.lit(blocks)))
-    found = None
-    for b in range(blocks):
-        part = [(r["window"].encode(), r["item_ids"]) for r in numbered.where(F.col("block") == b).toLocalIterator()]
-        frequency = word_frequency(docs, {w for window, _ in part for w in window.split()}) if part else {}
-        index = docs.sparkSession.sparkContext.broadcast(WindowIndex(part, frequency))
-        hits = _search(docs, index)
-        found = hits if found is None else found.unionByName(hits)
-    if blocks > 1:
+    indexes = window_indexes(docs, items, width, block)
+    found = reduce(DataFrame.unionByName, [_search(docs, index) for index in indexes])
+    if len(indexes) > 1:
         found = found.groupBy("doc_id").agg(
             F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
@@ -130,7 +138,8 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 SPANS = "array<struct<start: long, end: long>>"
 
 
-def _search(docs: DataFrame, index) -> DataFrame:
+def _search(docs: DataFrame, index, carried: str = "doc_id") -> DataFrame:
+    """The column ``carried`` of ``docs`` and what its ``text`` holds of the indexed windows, row by row."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +152,12 @@ def _search(docs: DataFrame, index) -> DataFrame:
                 spans.append([{"start": a, "end": b} for a, b in merge_spans(at)])
                 items.append(sorted(ids))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "item_ids"])
+                [batch.column(carried), pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(span)),
+                 pa.array(items, pa.list_(pa.string()))], [carried, "n_words", "spans", "item_ids"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, n_words long, spans {SPANS}, item_ids array<string>")
+    docs = docs.select(carried, "text")
+    found = StructType.fromDDL(f"n_words long, spans {SPANS}, item_ids array<string>")
+    return docs.mapInArrow(rows, StructType([docs.schema[carried], *found]))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +170,11 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.size("spans") > 0).alias("contaminated"))
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (unique ``doc_id``) that hold no benchmark window, with all their columns."""
-    clean = benchmark_hits(docs, items).where(F.size("spans") == 0).select("doc_id")
-    return docs.join(clean, "doc_id", "left_semi")
+def without_benchmark(docs: DataFrame, items: DataFrame, width: int = 10, block: int = 100_000) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark window, with all their columns; every row is judged on its own."""
+    indexes = window_indexes(docs, items, width, block)
+    for index in indexes:
+        docs = _search(whole_rows(docs), index, "row").where(F.size("spans") == 0).select("row.*")
+        # A task that went through several blocks would hold them all.
+        docs = cut_lineage(docs) if len(indexes) > 1 else docs
+    return docs

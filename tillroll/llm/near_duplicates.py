@@ -157,12 +157,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``docs`` has ``doc_id`` (unique) and ``text``; the shingles are the distinct
     runs of five words, or the whole text if it has fewer. Returns doc_id,
     n_shingles, component_id (the smallest doc_id reachable over links, itself
-    included) and kept (whether the document is its component's first). NULL texts
-    and texts without words are linked with nothing. A similar pair is missed with
+    included) and kept (whether the document is its component's first). NULL texts,
+    texts without words and rows without a doc_id are linked with nothing. A similar pair is missed with
     a probability of about the miss probability and never linked wrongly.
     """
-    found = cut_lineage(sketches(docs))
-    firsts = cut_lineage(found.where("n_shingles > 0").groupBy("set_key").agg(
+    found = cut_lineage(sketches(docs).withColumn("set_key", F.when(F.col("doc_id").isNotNull(), F.col("set_key"))))
+    firsts = cut_lineage(found.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")))
     entries = firsts.select("first", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.min("first").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                   .select("set_key", F.coalesce("b", "first").alias("component_id")))
     return (found.join(components, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,5 +196,12 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates of an earlier document, with all their columns."""
-    return docs.join(near_duplicates(docs, percent).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The rows of ``docs`` without near duplicates of an earlier document, with all their columns.
+
+    Rows that repeat both doc_id and text stay once; otherwise rows without a
+    doc_id all stay.
+    """
+    found = near_duplicates(docs, percent)
+    kept = docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    repeated = found.groupBy("doc_id").count().where("count > 1").head(1)
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.llm.text import as_bytes, run_hashes
+from tillroll.llm.text import as_bytes, run_hashes, whole_rows
 from tillroll.sources.tables import read_parquet_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower")
@@ -70,16 +71,15 @@ def measure(text: bytes | None) -> tuple[int, ...]:
             len(text) - no_upper, len(text) - len(text.translate(None, UPPER.lower())))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """doc_id and ``MEASURES`` of every row of ``docs`` (``doc_id``, ``text``)."""
+def measured(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The column ``carried`` of ``docs`` and the ``MEASURES`` of its ``text``, row by row."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([measure(t) for t in as_bytes(batch.column("text"))], np.int64).reshape(-1, len(MEASURES))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, values.T)], ["doc_id", *MEASURES])
+            yield pa.RecordBatch.from_arrays([batch.column(carried), *map(pa.array, values.T)], [carried, *MEASURES])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
+    docs = docs.select(carried, "text")
+    return docs.mapInArrow(rows, StructType([docs.schema[carried], *[StructField(m, LongType()) for m in MEASURES]]))
 
 
 def rule_mask(names: tuple[str, ...]) -> int:
@@ -88,14 +88,14 @@ def rule_mask(names: tuple[str, ...]) -> int:
     return sum(1 << order.index(name) for name in names)
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
-    """The ledger: doc_id, all measurements and ``failures``, a bit per failed rule.
+def rule_ledger(docs: DataFrame, carried: str = "doc_id") -> DataFrame:
+    """The ledger: ``carried``, all measurements and ``failures``, a bit per failed rule.
 
     Repeated rows are measured one by one. A NULL or empty text has no words and
     fails ``few_words`` only. An empty table gives an empty ledger.
     """
     bits = [F.when(F.expr(failed), F.lit(1 << i)).otherwise(F.lit(0)) for i, failed in enumerate(RULES.values())]
-    return measured(docs).withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
+    return measured(docs, carried).withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 
 
 def apply_policy(ledger: DataFrame, policy: str = "standard") -> DataFrame:
@@ -132,9 +132,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, policy: str = "standard") -> DataFrame:
-    """The rows of ``docs`` that the policy keeps, with all their columns.
-
-    The verdict is joined by ``doc_id``, which must be unique.
-    """
-    good = apply_policy(rule_ledger(docs), policy).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    """The rows of ``docs`` that the policy keeps, with all their columns; every row is judged on its own."""
+    return apply_policy(rule_ledger(whole_rows(docs), "row"), policy).where("kept").select("row.*")

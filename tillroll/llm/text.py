@@ -26,6 +26,15 @@ def as_bytes(column) -> list[bytes | None]:
     return column.cast("binary").to_pylist()
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``row``, a struct of all its columns, beside ``text``.
+
+    A verdict computed beside ``row`` filters the rows themselves: no join by id,
+    so rows with a NULL or repeated id and columns of any name come through.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
 def run_hashes(words: list[bytes], width: int) -> np.ndarray:
     """A 64-bit hash of every run of ``width`` consecutive words, the same in every process.
 
