@@ -7,6 +7,7 @@ leaves the previous state, and the rerun gives the uninterrupted result.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -17,7 +18,7 @@ from tillroll.plans.customer_profile import build_loyal_customer_profile
 from tillroll.plans.store_panel import build_store_week_panel
 from tillroll.plans.state import CommitLog, epoch_micros
 from tillroll.plans.weekly_mart import build_weekly_category_mart
-from tillroll.sources import read_from_folder
+from tillroll.sources import RECEIPTS, read_from_folder
 
 UTC = dt.timezone.utc
 
@@ -139,3 +140,18 @@ def test_panel_runs_equal_full_recomputation(spark, tables, scratch):
     assert len(seen) >= 5
     again = inc.update_store_week_panel(receipts, stores, scratch, dt.datetime(2021, 6, 1, tzinfo=UTC), *params)
     assert compare(again.collect(), stored)[0]
+
+
+def test_delivery_rewrites_only_the_id_ranges_it_touches(spark, scratch):
+    def delivery(*rows):
+        loaded = dt.datetime(2020, 1, 1, tzinfo=UTC)
+        return spark.createDataFrame([(i, 1, dt.date(2019, 12, 31), "c", Decimal(total), loaded + dt.timedelta(hours=h))
+                                      for i, total, h in rows], RECEIPTS)
+
+    inc.merge_receipt_delivery(delivery((1, 10, 0), (2, 20, 0), (15, 30, 0), (27, 40, 0)), scratch, 0, range_ids=10)
+    before = CommitLog(spark, scratch).last()["tables"]
+    stored = inc.merge_receipt_delivery(delivery((15, 31, 1), (16, 50, 1), (None, 60, 1)), scratch, 1, range_ids=10)
+    after = CommitLog(spark, scratch).last()["tables"]
+    assert {r["rtl_txn_id"]: int(r["turnover_no_vat_amt"]) for r in stored.collect()} == {1: 10, 2: 20, 15: 31, 16: 50, 27: 40}
+    assert [name for name in sorted(before) if name != "rejected" and before[name] != after[name]] == ["current/1"]
+    assert inc.merge_receipt_delivery(delivery((None, 1, 2)), scratch, 2, range_ids=10).count() == 5

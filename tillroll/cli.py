@@ -26,6 +26,7 @@ from tillroll.plans.customer_profile import (
     run_loyal_customer_profile,
 )
 from tillroll.plans.incremental import (
+    merge_receipt_delivery,
     update_loyal_customer_profile,
     update_store_week_panel,
     update_weekly_category_mart,
@@ -110,6 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     updpanel.add_argument("--format", default=PANEL_FORMAT)
     updpanel.add_argument("--subject", type=_subject, default=PANEL_SUBJECT, help="code, or 'any'")
     updpanel.add_argument("--weeks", type=int, default=PANEL_WEEKS)
+
+    merge = jobs.add_parser("merge-receipts", help="upsert one delivery of receipt headers by receipt id")
+    for name in ("receipts", "state"):
+        merge.add_argument(f"--{name}", required=True)
+    merge.add_argument("--delivery", type=int, required=True, help="number of the delivery, rising in arrival order")
     return parser
 
 
@@ -146,6 +152,8 @@ def main(argv: list[str] | None = None) -> None:
         update_store_week_panel(
             read_table(spark, args.receipts, "receipts"), read_table(spark, args.stores, "stores"),
             args.state, cutoff, args.start, args.end, args.format, args.subject, args.weeks)
+    elif args.job == "merge-receipts":
+        merge_receipt_delivery(read_table(spark, args.receipts, "receipts"), args.state, args.delivery)
 
 
 if __name__ == "__main__":

@@ -92,86 +92,89 @@ def active_cards(base: DataFrame, month_num: int) -> DataFrame:
     return card_month_activity(base).where(F.col("active_month_num") == F.lit(month_num)).select("zloyid")
 
 
-CARD_KEYS = ["kind", "k_plant", "k_weekday", "k_month", "k_region"]
+WEEKDAY_VISITS = [f"visits_{day}" for day in range(1, 8)]
 
 
-def card_key_partials(enriched: DataFrame) -> DataFrame:
-    """Enriched loyalty receipts combined to per-card, per-key partial sums.
+def _flag(col: str) -> F.Column:
+    """An integer with the bit set that ``col`` names."""
+    return F.call_function("shiftleft", F.lit(1), F.col(col))
 
-    Each receipt row is expanded into four keyed rows (kind 0: its store, 1: its
-    weekday, 2: its month, 3: its region) before the map-side aggregation, like
-    grouping sets. Returns ``loyalty_card_no, kind, k_plant, k_weekday,
-    k_month, k_region, rto, visits``; ``visits`` counts non-NULL receipt ids.
-    The sums are additive, so partials of disjoint receipt sets can be unioned
-    and re-added (``merge_card_key_partials``).
+
+def card_store_partials(enriched: DataFrame) -> DataFrame:
+    """Enriched loyalty receipts combined to one row per card and store.
+
+    Returns ``loyalty_card_no, plant, region_nm, rto, visits``, bit masks of the
+    ``months`` and ``weekdays`` with receipts, and the visits of each weekday
+    (``visits_1`` is Sunday). ``visits`` counts non-NULL receipt ids. A store listed
+    with several regions has a row for each. Rows of disjoint receipt sets can be
+    unioned and passed on together.
     """
-    null_long = F.lit(None).cast("bigint")
-    null_int = F.lit(None).cast("int")
-    null_str = F.lit(None).cast("string")
-    keyed = F.explode(F.array(
-        F.struct(F.lit(0).alias("kind"), F.col("plant").alias("k_plant"), null_int.alias("k_weekday"),
-                 null_int.alias("k_month"), null_str.alias("k_region")),
-        F.struct(F.lit(1).alias("kind"), null_long.alias("k_plant"), F.col("weekday").alias("k_weekday"),
-                 null_int.alias("k_month"), null_str.alias("k_region")),
-        F.struct(F.lit(2).alias("kind"), null_long.alias("k_plant"), null_int.alias("k_weekday"),
-                 F.col("month").alias("k_month"), null_str.alias("k_region")),
-        F.struct(F.lit(3).alias("kind"), null_long.alias("k_plant"), null_int.alias("k_weekday"),
-                 null_int.alias("k_month"), F.col("region_nm").alias("k_region")),
-    ))
-    return (enriched.select(CARD, "turnover_no_vat_amt", "rtl_txn_id", keyed.alias("_k"))
-            .select(CARD, "turnover_no_vat_amt", "rtl_txn_id", "_k.*")
-            .groupBy(CARD, *CARD_KEYS)
-            .agg(F.sum("turnover_no_vat_amt").cast("decimal(28,2)").alias("rto"),
-                 F.count("rtl_txn_id").alias("visits")))
-
-
-def merge_card_key_partials(partials: DataFrame) -> DataFrame:
-    """Re-add partial sums that repeat a (card, kind, key); NULL keys group together."""
-    return partials.groupBy(CARD, *CARD_KEYS).agg(
-        F.sum("rto").cast("decimal(28,2)").alias("rto"),
-        F.sum("visits").cast("bigint").alias("visits"))
-
-
-def card_figures(per_key: DataFrame, month_num: int) -> DataFrame:
-    """Every card-level figure from per-key partials with one row per (card, kind, key).
+    by_weekday = [F.count(F.when(F.col("weekday") == day, F.col("rtl_txn_id"))).alias(name)
+                  for day, name in enumerate(WEEKDAY_VISITS, 1)]
+    return enriched.groupBy(CARD, "plant", "region_nm").agg(
+        F.sum("turnover_no_vat_amt").cast("decimal(28,2)").alias("rto"),
+        F.count("rtl_txn_id").alias("visits"),
+        F.bit_or(_flag("month")).alias("months"),
+        F.bit_or(_flag("weekday")).alias("weekdays"),
+        *by_weekday)
+
+
+def _added_partials() -> list[F.Column]:
+    return [F.sum("rto").cast("decimal(28,2)").alias("rto"),
+            F.bit_or("months").alias("months"), F.bit_or("weekdays").alias("weekdays"),
+            *[F.sum(name).alias(name) for name in ("visits", *WEEKDAY_VISITS)]]
+
+
+def merge_card_store_partials(partials: DataFrame) -> DataFrame:
+    """Add up partial rows that repeat a card, store and region."""
+    merged = partials.groupBy(CARD, "plant", "region_nm").agg(*_added_partials())
+    return merged.select(*partials.columns)
+
+
+def card_figures(partials: DataFrame, month_num: int) -> DataFrame:
+    """Every card-level figure from the partial rows of its stores.
 
     Returns ``zloyid, total_rto, total_traffic, n_plants, avg_check,
     avg_monthly_rto, avg_monthly_traffic, n_regions, most_freq_plant,
     most_freq_weekday, active_month_num``. Averages divide by ``month_num``
     whatever the card's own months; the average check is NULL without visits.
-    Favourites go to the most visits, ties to the smallest value, NULL last.
+    Favourites go to the most visits, ties to the smallest value.
+
+    One shuffle by card serves both groupings. A card has at most one row per
+    store and slice there, so a cashier card is no hot key.
     """
-    def of(kind: int, col):
-        return F.when(F.col("kind") == kind, col)
-
-    def favourite(kind: int, value: str):
-        order = F.struct(-F.col("visits"), F.col(value).isNull(), F.col(value))
-        return F.min_by(of(kind, F.col(value)), of(kind, order))
-
-    total_rto = F.sum(of(0, F.col("rto"))).cast("decimal(28,2)")
-    traffic = F.coalesce(F.sum(of(0, F.col("visits"))), F.lit(0)).cast("bigint")
-    return per_key.groupBy(F.col(CARD).alias("zloyid")).agg(
-        total_rto.alias("total_rto"),
-        traffic.alias("total_traffic"),
-        F.count(of(0, F.lit(1))).alias("n_plants"),
-        safe_ratio(total_rto, traffic).alias("avg_check"),
-        (total_rto.cast("double") / F.lit(float(month_num))).alias("avg_monthly_rto"),
-        (traffic.cast("double") / F.lit(float(month_num))).alias("avg_monthly_traffic"),
-        F.count(of(3, F.col("k_region"))).alias("n_regions"),
-        favourite(0, "k_plant").alias("most_freq_plant"),
-        favourite(1, "k_weekday").alias("most_freq_weekday"),
-        F.count(of(2, F.lit(1))).alias("active_month_num"),
-    )
+    stores = (partials.repartition(CARD).groupBy(CARD, "plant")
+              .agg(*_added_partials(), F.collect_set("region_nm").alias("regions")))
+    cards = stores.groupBy(F.col(CARD).alias("zloyid")).agg(
+        *_added_partials(),
+        F.count(F.lit(1)).alias("n_plants"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("regions")))).cast("bigint").alias("n_regions"),
+        F.min_by("plant", F.struct(-F.col("visits"), F.col("plant"))).alias("most_freq_plant"))
+    # Weekdays with receipts, busiest first; one may have no visit if its receipts have no id.
+    weekdays = F.array(*[F.when(F.col("weekdays").bitwiseAND(F.lit(1 << day)) != 0,
+                                F.struct((-F.col(name)).alias("order"), F.lit(day).alias("weekday")))
+                         for day, name in enumerate(WEEKDAY_VISITS, 1)])
+    return cards.select(
+        "zloyid",
+        F.col("rto").alias("total_rto"),
+        F.col("visits").alias("total_traffic"),
+        "n_plants",
+        safe_ratio(F.col("rto"), F.col("visits")).alias("avg_check"),
+        (F.col("rto").cast("double") / F.lit(float(month_num))).alias("avg_monthly_rto"),
+        (F.col("visits").cast("double") / F.lit(float(month_num))).alias("avg_monthly_traffic"),
+        "n_regions",
+        "most_freq_plant",
+        F.array_min(weekdays)["weekday"].alias("most_freq_weekday"),
+        F.bit_count("months").cast("bigint").alias("active_month_num"))
 
 
 def card_summary(enriched: DataFrame, month_num: int) -> DataFrame:
     """Every card-level figure of the enriched loyalty receipts in one pass.
 
-    ``card_key_partials`` then ``card_figures``: the receipts are scanned once
-    and shuffled twice, and a cashier card that holds a few percent of all
-    receipts reaches each shuffle as a handful of partial rows per task.
+    The receipts are scanned once and reach the first shuffle as at most one row
+    per card and store of each task.
     """
-    return card_figures(card_key_partials(enriched), month_num)
+    return card_figures(card_store_partials(enriched), month_num)
 
 
 def visit_counts(base: DataFrame, col: str) -> DataFrame:

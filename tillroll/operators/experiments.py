@@ -30,19 +30,27 @@ def arm_membership(random_arms: DataFrame, matches: DataFrame) -> DataFrame:
     return random_rows.unionByName(matched)
 
 
-def mean_diffs(membership: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per trial: both arms as sorted id arrays and arm 1 minus arm 2."""
+def trial_differences(membership: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per trial: arm 1 minus arm 2 as ``mean_diff``."""
     weekly = (membership.join(panel, "store_id")
               .groupBy(*TRIAL, "arm", "week").agg(F.avg("total_rto").alias("_week_mean")))
     # Each (arm, week) is one row, so an arm's value is the average of its rows'
     # weekly means (NULL weeks skipped): one aggregation per trial for both arms.
-    diffs = weekly.groupBy(*TRIAL).agg(
+    return weekly.groupBy(*TRIAL).agg(
         (F.avg(F.when(F.col("arm") == 1, F.col("_week_mean")))
          - F.avg(F.when(F.col("arm") == 2, F.col("_week_mean")))).cast("double").alias("mean_diff"))
+
+
+def mean_diffs(membership: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per trial: both arms as sorted id arrays and arm 1 minus arm 2.
+
+    ``membership`` is read twice.
+    """
     arms = membership.groupBy(*TRIAL).agg(
         F.array_sort(F.collect_list(F.when(F.col("arm") == 1, F.col("store_id")))).alias("arm1"),
         F.array_sort(F.collect_list(F.when(F.col("arm") == 2, F.col("store_id")))).alias("arm2"))
-    return arms.join(diffs, TRIAL).select(*TRIAL, "arm1", "arm2", "mean_diff")
+    return (arms.join(trial_differences(membership, panel), TRIAL)
+            .select(*TRIAL, "arm1", "arm2", "mean_diff"))
 
 
 def aa_summary(diffs: DataFrame) -> DataFrame:

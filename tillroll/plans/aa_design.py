@@ -29,6 +29,7 @@ from tillroll.operators.experiments import (
     mean_diffs,
     minimum_detectable_effect,
     random_std_theory,
+    trial_differences,
 )
 from tillroll.operators.matching import (
     PANEL_INCOMPLETE,
@@ -145,8 +146,13 @@ class AATrials:
     def membership(self) -> DataFrame:
         return arm_membership(self.random_arms(), self.matches())
 
+    def differences(self) -> DataFrame:
+        """The outcome of every trial without its stores, for statistics over trials."""
+        return trial_differences(self.membership(), self.panel)
+
     def outcomes(self) -> DataFrame:
-        return mean_diffs(self.membership(), self.panel)
+        """The outcome of every trial with its stores; the matching runs once, for both uses."""
+        return mean_diffs(self.membership().checkpoint(), self.panel)
 
 
 def trials_from_tables(receipts: DataFrame, stores: DataFrame, design: AADesign,
@@ -212,7 +218,7 @@ def aa_mean_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aa_design_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and spread of the outcome per design and size."""
-    return aa_summary(_trials(spark, tables_dir, check_complete=True).outcomes())
+    return aa_summary(_trials(spark, tables_dir, check_complete=True).differences())
 
 
 def aa_design_comparison_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,18 +231,18 @@ def aa_design_comparison_by_format(spark: SparkSession, tables_dir: str) -> Data
     trials = trials_from_tables(read_from_folder(spark, tables_dir, "receipts"),
                                 read_from_folder(spark, tables_dir, "stores"),
                                 AADesign(subject=None), check_complete=True)
-    return aa_summary(trials.outcomes())
+    return aa_summary(trials.differences())
 
 
 def aa_minimum_detectable_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per design and size, the smallest difference a test would detect (5% level, 80% power)."""
     trials = _trials(spark, tables_dir, check_complete=True)
-    return minimum_detectable_effect(aa_summary(trials.outcomes()), trials.panel)
+    return minimum_detectable_effect(aa_summary(trials.differences()), trials.panel)
 
 
 def aa_outcome_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50-bin density histogram of each design and size's outcomes."""
-    return aa_histogram(_trials(spark, tables_dir, check_complete=True).outcomes(), AA_BINS)
+    return aa_histogram(_trials(spark, tables_dir, check_complete=True).differences(), AA_BINS)
 
 
 def aa_random_std_theory(spark: SparkSession, tables_dir: str) -> DataFrame:

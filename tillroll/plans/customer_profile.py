@@ -2,12 +2,10 @@
 weekday for loyalty cards used in every month of a year in one store format.
 
 Plan shape: the enriched receipts are scanned and joined to the (broadcast)
-stores once. ``card_summary`` expands each receipt into four keyed rows (store,
-weekday, month, region) before a map-side aggregation, then computes every
-card figure, the month count and both favourites in one aggregation per card:
-two shuffles in all. The favourites are grouped ``min_by`` aggregations rather
-than sorted windows, so a cashier card swiped for thousands of shoppers costs a
-few partial rows per task.
+stores once. ``card_summary`` combines them map-side to one row per card and store,
+with months and weekdays as bit masks and counters, and computes every card
+figure from those rows: two shuffles in all, each of at most about one row per
+receipt. A cashier card swiped for thousands of shoppers costs one row per store.
 """
 
 from __future__ import annotations

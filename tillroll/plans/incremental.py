@@ -17,8 +17,8 @@ with load-time predicates, which prune files on a table partitioned or sorted
 by load time.
 
 Customer profile. A new receipt can change every figure of its card (months,
-favourites, distinct stores), but all of them derive from additive sums per
-card and store, weekday, month and region. Each run adds the new receipts'
+favourites, distinct stores), but all of them derive from additive sums and
+bit masks per card and store. Each run adds the new receipts'
 sums as a slice of stored partials and recomputes the touched cards from their
 partial rows, which replace their stored profile rows. Activity only grows, so
 cards enter the profile and never leave it.
@@ -44,10 +44,11 @@ from pyspark.sql import types as T
 from tillroll.functions import as_date, iso_week, line_margin, recode_channel
 from tillroll.operators.aggregates import (
     CARD,
+    WEEKDAY_VISITS,
     active_store_weeks,
     card_figures,
-    card_key_partials,
-    merge_card_key_partials,
+    card_store_partials,
+    merge_card_store_partials,
     store_week_revenue,
 )
 from tillroll.operators.filters import (
@@ -245,13 +246,13 @@ def update_weekly_category_mart(lines: DataFrame, receipts: DataFrame, stores: D
 
 CARD_PARTIALS_SCHEMA = T.StructType([
     T.StructField(CARD, T.StringType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("k_plant", T.LongType()),
-    T.StructField("k_weekday", T.IntegerType()),
-    T.StructField("k_month", T.IntegerType()),
-    T.StructField("k_region", T.StringType()),
+    T.StructField("plant", T.LongType()),
+    T.StructField("region_nm", T.StringType()),
     T.StructField("rto", T.DecimalType(28, 2)),
     T.StructField("visits", T.LongType()),
+    T.StructField("months", T.IntegerType()),
+    T.StructField("weekdays", T.IntegerType()),
+    *[T.StructField(name, T.LongType()) for name in WEEKDAY_VISITS],
 ])
 
 
@@ -263,14 +264,15 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
     """One incremental run of the customer profile up to ``cutoff``; returns the stored profile.
 
     Only the receipts loaded since the previous cutoff are read. They become
-    per-card, per-key partial sums (store, weekday, month, region), appended to
-    the stored partials as a new slice; the touched cards are recomputed from
-    their partial rows, a few dozen per card however many receipts it has, and
-    replace their profile rows. Every ``compact_every`` slices the partials are
+    partial sums per card and store, appended to the stored partials as a new
+    slice; the touched cards are recomputed from their partial rows, at most one
+    per store and slice however many receipts a card has, and replace their
+    profile rows. Every ``compact_every`` slices the partials are
     folded into one base, committed with the run.
     """
     spark = receipts.sparkSession
-    log = CommitLog(spark, state_path, {"start": start, "end": end, "format": unit_format, "months": month_num})
+    log = CommitLog(spark, state_path, {"start": start, "end": end, "format": unit_format, "months": month_num,
+                                        "partials": "card and store"})
     last = log.last()
     cut = epoch_micros(cutoff)
     if last is not None and cut <= last["cutoff_us"]:
@@ -280,7 +282,7 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
 
     delta_path = log.new_location("card_partials")
     new_receipts = enrich_loyalty_receipts(loaded_between(receipts, prev, cut), stores, start, end, unit_format)
-    card_key_partials(new_receipts).write.parquet(delta_path)
+    card_store_partials(new_receipts).write.parquet(delta_path)
     delta = spark.read.schema(CARD_PARTIALS_SCHEMA).parquet(delta_path)
     touched = delta.select(CARD).distinct()
 
@@ -288,14 +290,13 @@ def update_loyal_customer_profile(receipts: DataFrame, stores: DataFrame, state_
     tables = {}
     if len(log.slice_paths("card_partials")) + 1 >= compact_every:
         base_path = log.new_location("card_partials_base")
-        merge_card_key_partials(partials).write.parquet(base_path)
+        merge_card_store_partials(partials).write.parquet(base_path)
         partials = spark.read.schema(CARD_PARTIALS_SCHEMA).parquet(base_path)
         tables["card_partials@base"] = base_path
     else:
         tables["card_partials"] = delta_path
 
-    touched_partials = merge_card_key_partials(partials.join(touched, CARD, "left_semi"))
-    recomputed = card_figures(touched_partials, month_num).where(
+    recomputed = card_figures(partials.join(touched, CARD, "left_semi"), month_num).where(
         F.col("active_month_num") == F.lit(month_num)).select(*PROFILE_COLUMNS)
     kept = log.read("profile", PROFILE_SCHEMA).join(
         touched.withColumnRenamed(CARD, "zloyid"), "zloyid", "left_anti")
@@ -340,30 +341,44 @@ def update_store_week_panel(receipts: DataFrame, stores: DataFrame, state_path:
     return spark.read.schema(PANEL_SCHEMA).parquet(panel_path)
 
 
-def merge_receipt_delivery(delivery: DataFrame, state_path: str, delivery_id: int) -> DataFrame:
+def current_receipts(log: CommitLog) -> DataFrame:
+    """The stored current receipts, whatever ranges they lie in."""
+    last = log.last()
+    paths = [path for name, path in last["tables"].items() if name.startswith("current/")] if last else []
+    return log.spark.read.schema(RECEIPTS).parquet(*paths) if paths else log.spark.createDataFrame([], RECEIPTS)
+
+
+def merge_receipt_delivery(delivery: DataFrame, state_path: str, delivery_id: int,
+                           range_ids: int = 50_000_000) -> DataFrame:
     """Upsert one delivery of receipt headers by id; returns the stored current table.
 
     Deliveries are numbered in arrival order; a delivery whose number is already
     committed is skipped, so repeating or restarting a merge leaves the table as
-    it is.
+    it is. The table is stored in ranges of ``range_ids`` receipt ids. Ids rise
+    with the date, so a delivery touches few ranges, and only those are rewritten.
     """
     spark = delivery.sparkSession
-    log = CommitLog(spark, state_path)
+    log = CommitLog(spark, state_path, {"range_ids": range_ids})
     last = log.last()
     if last is not None and delivery_id <= last["batch_id"]:
-        return log.read("current", RECEIPTS)
+        return current_receipts(log)
     version = (last["version"] + 1) if last else 1
     rejected_path = log.new_location("rejected")
     rejected_receipts(delivery).write.parquet(rejected_path)
     keyed = delivery.where(F.col("rtl_txn_id").isNotNull())
-    ids = keyed.select("rtl_txn_id").distinct()
-    stored = log.read("current", RECEIPTS)
-    touched = stored.join(ids, "rtl_txn_id", "left_semi").unionByName(keyed)
-    merged = stored.join(ids, "rtl_txn_id", "left_anti").unionByName(latest_versions(touched))
+    id_range = F.floor(F.col("rtl_txn_id") / F.lit(range_ids)).cast("bigint")
+    # One number per range of the delivery.
+    touched = sorted(r["id_range"] for r in keyed.select(id_range.alias("id_range")).distinct().collect())
+    tables = {name: path for name, path in last["tables"].items() if name.startswith("current/")} if last else {}
+    stored = [tables[f"current/{n}"] for n in touched if f"current/{n}" in tables]
+    rows = keyed.unionByName(spark.read.schema(RECEIPTS).parquet(*stored)) if stored else keyed
     current_path = log.new_location("current")
-    merged.write.parquet(current_path)
-    log.commit(version, {"current": current_path, "rejected": rejected_path}, batch_id=delivery_id)
-    return spark.read.schema(RECEIPTS).parquet(current_path)
+    # Dealt out by id, so that each range is written by few tasks.
+    (latest_versions(rows).repartitionByRange("rtl_txn_id").withColumn("id_range", id_range)
+     .write.partitionBy("id_range").parquet(current_path))
+    tables |= {f"current/{n}": f"{current_path}/id_range={n}" for n in touched}
+    log.commit(version, {**tables, "rejected": rejected_path}, batch_id=delivery_id)
+    return current_receipts(log)
 
 
 def cutoff_schedule(period_end, facts: Iterable[DataFrame],
