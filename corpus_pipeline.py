@@ -38,12 +38,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep what the mix takes and add ``taken``, the words to train on, repeats counted.
-
-    A row without a doc_id cannot be chosen repeatably and is not taken.
-    """
-    mix = source_mix.mix_sources(source_mix.document_sizes(docs)).where("taken > 0")
-    return docs.drop("taken").join(mix.select("doc_id", "taken"), "doc_id")
+    """Write out the mix: every document or passage as often as it is taken, with its words as ``taken``."""
+    return source_mix.mixed_documents(docs)
 
 
 STAGES = [

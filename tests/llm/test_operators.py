@@ -145,6 +145,25 @@ def test_mix_meets_targets_and_limits(spark):
     assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
 
 
+def test_mixed_corpus_holds_the_target_words(spark):
+    # Invented texts of numbered words, so that every passage can be placed.
+    pick = random.Random(6)
+    rows = [(i, "  ".join(f"{i}:{k}" for k in range(pick.choice([0, 3, 250, 900]))), f"s{i % 3}", 0) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    mix = source_mix.mix_sources(source_mix.document_sizes(docs)).collect()
+    made, texts, seen = Counter(), {r[0]: r[1] for r in rows}, Counter()
+    for r in source_mix.mixed_documents(docs).collect():
+        assert r.text in texts[r.doc_id] and r.taken == len(r.text.split())
+        made[r.source] += r.taken
+        seen.update(r.text.split())
+    target = {r.source: r.target for r in mix}
+    assert all(abs(made[s] - target[s]) <= 0.01 * target[s] for s in target)
+    assert max(seen.values()) == 2
+    for r in mix:
+        assert r.taken == r.whole * r.size + sum(p.words for p in r.passages)
+        assert all(0 <= p.first and p.first + p.words <= r.size for p in r.passages)
+
+
 def test_highest_quotients_equal_the_sequential_rule(spark):
     votes = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 800, "e": 0}
     for seats in (1, 7, 50):

@@ -5,6 +5,8 @@ taken first; what is left of the target is handed out in blocks of equally many
 words, to sources and then to the shards of each source, always to the highest
 quotient votes / (2 * seats + 1). A shard lays its documents end to end in a
 seeded order and takes its quota of evenly spaced blocks from a seeded start.
+The mixed corpus holds exactly these words: a row for every whole pass over a
+document and one for every passage cut out of it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.text import cut_lineage, word_count
+from tillroll.llm.text import BLANK, WORD, cut_lineage, word_count
+from tillroll.session import new_state_folder
 from tillroll.sources.tables import read_parquet_table
 
 
@@ -69,19 +72,23 @@ def highest_quotients(parties: DataFrame, votes: str, seats: Column, keys: list[
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_share: float = 1.5,
                 most_repeats: float = 2.0, block_words: int = 64, shard_words: int = 1_000_000,
-                seed: int = 17) -> DataFrame:
-    """How many words the mix takes of every document.
-
-    ``docs`` has ``doc_id``, ``source`` and ``size`` (words). Returns doc_id,
-    source, size, source_size, target, taken, where ``taken`` counts repeats: whole
-    passes times the size, plus the words in the blocks chosen from one further
-    pass, so it is at most ``ceil(target / source_size)`` times the size. The same
-    rows and seed give the same result under any partitioning. A document without
-    words gives 0; an empty table gives no rows.
+                seed: int = 17, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Which words the mix takes of every document.
+
+    ``docs`` has ``doc_id``, ``source`` and ``size`` (words); other columns are
+    kept. Adds source_size, target, taken, whole and passages. ``whole`` is how
+    often the full document is taken and ``passages`` what is taken besides, from
+    one further pass: ``first`` (counted from 0) and ``words`` of each run of chosen
+    blocks. ``taken`` is the sum of both in words, at most
+    ``ceil(target / source_size)`` times the size. Documents are laid out by a hash
+    of the columns ``order``; where these tell all rows apart, the same rows and
+    seed give the same result under any partitioning. A document without words
+    gives 0; an empty table gives no rows.
     """
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size")]
     # Sources are joined by a key that is never NULL.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    docs = docs.select("doc_id", "source", "size", key.alias("skey"))
+    docs = docs.select("doc_id", "source", "size", *others, key.alias("skey"))
     sizes = docs.groupBy("skey", "source").agg(F.sum("size").alias("source_size"))
     plan = (source_targets(sizes, weights, total_share, most_repeats)
             .withColumn("skey", key)
@@ -97,9 +104,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
                                F.coalesce("source_blocks", F.lit(0)).alias("source_blocks")))
 
     placed = (docs.join(plan, "skey")
-              .withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards"))))
+              .withColumn("shard", F.pmod(F.xxhash64(*order, F.lit(seed)), F.col("shards"))))
     shard = Window.partitionBy("skey", "shard")
-    laid = shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    laid = shard.orderBy(F.xxhash64(*order, F.lit(seed + 1)), *order, "size")
     placed = (placed.withColumn("end", F.sum("size").over(laid.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("start", F.col("end") - F.col("size")))
     shards = placed.groupBy("skey", "shard").agg(F.sum("size").alias("shard_size"),
@@ -120,11 +127,26 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
         return (chosen_before(block) * block_words
                 + (chosen_before(block + 1) - chosen_before(block)) * (upto - block * block_words))
 
+    def chosen(block: Column) -> Column:
+        return chosen_before(block + 1) > chosen_before(block)
+
+    def passage(first: Column, last: Column) -> Column:
+        start = F.greatest(first * block_words, F.col("start"))
+        return F.struct((start - F.col("start")).cast("long").alias("first"),
+                        (F.least((last + 1) * block_words, F.col("end")) - start).cast("long").alias("words"))
+
+    first, last = F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)
+    blocks = F.when((F.col("size") > 0) & (F.col("seats") > 0), F.sequence(first, last))
+    runs = F.zip_with(F.filter(blocks, lambda b: chosen(b) & ((b == first) | ~chosen(b - 1))),
+                      F.filter(blocks, lambda b: chosen(b) & ((b == last) | ~chosen(b + 1))), passage)
+    full = (F.col("extra") == F.col("size")) & (F.col("size") > 0)
     return (placed.join(quota, ["skey", "shard"], "left")
             .withColumn("seats", F.least("seats", "blocks")).withColumn("phase", phase)
             .withColumn("extra", F.coalesce(chosen_words(F.col("end")) - chosen_words(F.col("start")), F.lit(0)))
-            .select("doc_id", "source", F.col("size").cast("long"), F.col("source_size").cast("long"), "target",
-                    (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken")))
+            .select("doc_id", "source", F.col("size").cast("long"), *others, F.col("source_size").cast("long"), "target",
+                    (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"),
+                    (F.col("passes") + full.cast("long")).cast("long").alias("whole"),
+                    F.when(~full & (F.col("extra") > 0), runs).otherwise(F.array()).alias("passages")))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -132,7 +154,46 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     return cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
+def taken_texts(text: Column, size: Column, whole: Column, passages: Column) -> Column:
+    """Array of ``text`` and ``words``: the full text ``whole`` times, then every passage as it stands in the text."""
+    full = F.array_repeat(F.struct(text.alias("text"), size.alias("words")), whole.cast("int"))
+
+    def cut(words: Column) -> Column:
+        return F.transform(passages, lambda p: F.struct(
+            F.rtrim(F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), ""),
+                    F.lit(" \t\n\v\f\r")).alias("text"), p["words"].alias("words")))
+
+    # As an element of an array the split text is made once, not for every passage.
+    split = F.array(F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), F.lit(0)))
+    return F.when(F.size(passages) == 0, full).otherwise(F.concat(full, F.flatten(F.transform(split, cut))))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The corpus that the default mix makes of ``docs``.
+
+    ``docs`` has ``doc_id``, ``source``, ``text`` and ``n_chars``; other columns are
+    kept. A document gives one row for each time it is taken in full and one for
+    each passage, with n_chars brought up to date and ``taken``, the words of the
+    row. Documents of which nothing is taken give none. Rows are told apart by a
+    written number, so ids may be NULL or repeated.
+    """
+    columns = [c for c in docs.columns if c != "taken"]
+    path = f"{new_state_folder(docs.sparkSession, 'source-mix')}/documents.parquet"
+    (docs.select(F.struct(*[c for c in columns if c != "text"]).alias("rest"), "text",
+                 word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark"),
+                 F.monotonically_increasing_id().alias("row")).write.parquet(path))
+    written = docs.sparkSession.read.parquet(path)
+    mix = mix_sources(written.select("rest.doc_id", "rest.source", "size", "mark", "row"), order=("doc_id", "mark"))
+    taken = written.join(mix.where("taken > 0").select("row", "whole", "passages"), "row")
+    texts = taken.select("rest", "size", F.explode(taken_texts(F.col("text"), F.col("size"), F.col("whole"),
+                                                               F.col("passages"))).alias("part"))
+    n_chars = F.when(F.col("part.words") == F.col("size"), F.col("rest.n_chars")).otherwise(F.length("part.text"))
+    new = {"text": F.col("part.text"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    return texts.select(*[(new[c] if c in new else F.col("rest")[c]).alias(c) for c in columns],
+                        F.col("part.words").alias("taken"))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that the default mix takes of every row of ``documents``."""
     mix = mix_sources(document_sizes(read_parquet_table(spark, tables_dir, "documents")))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "whole", "passages", "source")

@@ -9,6 +9,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillroll.session import checkpoint_root
 
+BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
