@@ -105,6 +105,21 @@ def test_shared_lines_stay_once(docs):
     assert {r.doc_id: r.text for r in boilerplate_lines.remove_shared_lines(docs, min_sites=7).collect()} == before
 
 
+def test_sites_needed_depend_on_the_length(spark):
+    # Invented pages: a paragraph on two sites, a menu entry and a bracket on ten, a sentence on four.
+    paragraph, sentence = " ".join(prose(50, 80)), "an invented sentence of some length"
+    rows = [(i, "\n".join(["Contact", "}", "", f"page {i} has its own words", *[paragraph] * (i in (3, 8)),
+                           *[sentence] * (i < 4)]), f"site{i}") for i in range(10)]
+    # The same paragraph on two pages of one site is no sign of a shared one.
+    own = " ".join(prose(51, 80))
+    rows += [(i, own, "site0") for i in (20, 21)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    after = {r.doc_id: r.text.split("\n") for r in boilerplate_lines.remove_shared_lines(docs).collect()}
+    for i, text, _ in rows:
+        gone = ({"Contact"} if 0 < i < 10 else set()) | ({paragraph} if i == 8 else set())
+        assert after[i] == [x for x in text.split("\n") if x not in gone]
+
+
 @pytest.mark.parametrize("block", [100_000, 7])
 def test_benchmark_windows_equal_brute_force(spark, docs, block):
     passage = prose(1, 120)
