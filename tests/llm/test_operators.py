@@ -287,6 +287,11 @@ def test_rows_without_or_with_repeated_ids(spark):
     for block in (100_000, 2):
         assert left(decontaminate.without_benchmark(docs, items, block=block)) == Counter(
             r for r in rows if r[1] != other)
+    # Half as many words again as the rows have, give or take a block; each text keeps its own id.
+    mixed = source_mix.mixed_documents(docs).collect()
+    assert abs(sum(r.taken for r in mixed) - 1.5 * sum(len(words(t)) for _, t in rows)) <= 64
+    assert all(any(r.doc_id == i and r.text in (t or "") for i, t in rows) for r in mixed)
+    assert sum(r.doc_id is None for r in mixed) >= 2
     scores = mixing_model.score_texts(docs, F.col("doc_id") > 4).collect()
     assert Counter((r.doc_id, r.n_tokens) for r in scores) == Counter((i, len(words(t)) + 1) for i, t in rows)
 
