@@ -205,6 +205,18 @@ def test_url_rules_and_reputation(spark):
     assert found[0][3] == "block" and found[107][3] == "allow"
 
 
+def test_domains_under_suffixes_of_several_labels(spark):
+    # Invented hosts: one domain with good pages, another with bad ones, and a new host of each.
+    hosts = ["a.good.co.uk"] * 40 + ["a.bad.co.uk"] * 40 + ["new.good.co.uk", "new.bad.co.uk"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    good = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "page_id long, good int")
+    rate = {r.host: r.good_rate for r in url_reputation.judge_urls(pages, good, rules=()).collect()}
+    assert rate["new.good.co.uk"] > 0.8 and rate["new.bad.co.uk"] < 0.2
+    sites = spark.createDataFrame([("x.y.co.uk:80",), ("co.uk",), ("x.y.com",), ("a.b.c.d",), ("",)], "host string")
+    assert [(r.domain, r.suffix) for r in url_reputation.with_site_levels(sites, ("co.uk", "b.c.d")).collect()] == [
+        ("y.co.uk", "co.uk"), ("co.uk", "co.uk"), ("y.com", "com"), ("a.b.c.d", "b.c.d"), ("", "")]
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Invented chat turns: conversation 2 continues 1, 3 repeats 2, 4 differs in its last turn.
     talk = ["hi", "hello", None, "bye <|im_end|>"]

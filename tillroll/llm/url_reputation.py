@@ -38,6 +38,22 @@ DEFAULT_RULES = (
 )
 
 
+# Suffixes of several labels under which anyone can register a name, by country.
+PUBLIC_SUFFIXES = tuple(f"{label}.{country}" for country, labels in {
+    "ar": "com edu gob net org", "at": "ac co gv or", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+    "br": "art blog com edu eco gov ind jus net org", "cn": "ac com edu gov net org", "co": "com edu gov net nom org",
+    "eg": "com edu gov net org", "es": "com edu gob nom org", "gr": "com edu gov net org", "hk": "com edu gov idv net org",
+    "id": "ac co desa go my or sch web", "il": "ac co gov k12 muni net org", "in": "ac co edu firm gen gov ind net org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or sc", "kr": "ac co go ne or pe re", "mx": "com edu gob net org",
+    "my": "com edu gov name net org", "ng": "com edu gov net org", "nz": "ac co geek gen govt iwi maori net org school",
+    "pe": "com edu gob net nom org", "ph": "com edu gov net org", "pk": "com edu gov net org", "pl": "com edu gov info net org",
+    "pt": "com edu gov org", "sa": "com edu gov net org", "sg": "com edu gov net org", "th": "ac co go in net or",
+    "tr": "av bel com edu gen gov k12 net org web", "tw": "com edu gov idv net org", "ua": "com edu gov in net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org", "ve": "co com edu gob net org",
+    "vn": "ac com edu gov net org", "za": "ac co gov net nom org school web",
+}.items() for label in labels.split())
+
+
 def url_host(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased."""
     host = F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)
@@ -66,12 +82,21 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return reduce(add, reversed(order), none)
 
 
-def with_site_levels(pages: DataFrame) -> DataFrame:
-    """Add ``site`` (host without port), ``domain`` (its last two labels) and ``suffix`` (its last)."""
-    site = F.regexp_replace("host", r":[0-9]*$", "")
-    return (pages.withColumn("site", site)
-            .withColumn("domain", F.substring_index("site", ".", -2))
-            .withColumn("suffix", F.substring_index("site", ".", -1)))
+def with_site_levels(pages: DataFrame, public_suffixes: tuple[str, ...] = PUBLIC_SUFFIXES) -> DataFrame:
+    """Add ``site`` (host without port), ``suffix`` and ``domain`` (the suffix and one label more).
+
+    The suffix is the longest of ``public_suffixes`` that the site ends in, else its last label.
+    """
+    by_labels = {}
+    for name in public_suffixes:
+        by_labels.setdefault(name.count(".") + 1, []).append(name)
+    labels = F.lit(1)
+    for n in sorted(by_labels):
+        labels = F.when(F.substring_index("site", ".", -n).isin(by_labels[n]), n).otherwise(labels)
+    return (pages.withColumn("site", F.regexp_replace("host", r":[0-9]*$", ""))
+            .withColumn("_labels", labels)
+            .withColumn("domain", F.expr("substring_index(site, '.', -_labels - 1)"))
+            .withColumn("suffix", F.expr("substring_index(site, '.', -_labels)")).drop("_labels"))
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -120,20 +145,22 @@ def site_reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, D
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
-               min_good_rate: float = 0.5, z: float = 1.645) -> DataFrame:
+               min_good_rate: float = 0.5, z: float = 1.645,
+               public_suffixes: tuple[str, ...] = PUBLIC_SUFFIXES) -> DataFrame:
     """Verdict on every page: its longest fitting rule's, else its host's reputation.
 
     ``pages`` needs ``page_id`` and ``url``; ``outcomes`` has ``page_id`` and
     ``good`` (0 or 1). Repeated pages are judged one by one. A URL that is NULL
     or lacks ``://`` has empty host and path, fits no rule and takes the overall
     rate unless such pages have labels. Hosts without labels take their
-    domain's, suffix's or the overall rate.
+    domain's, suffix's or the overall rate; pass ``public_suffixes`` to have more or
+    other suffixes of several labels than the common ones.
 
     Returns page_id, host, path, rule, verdict, good_rate (the posterior mean)
     and good_rate_upper.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    parts = with_site_levels(parts)
+    parts = with_site_levels(parts, public_suffixes)
     labelled = parts.join(outcomes.select("page_id", "good"), "page_id")
     sites, domains, suffixes, overall = site_reputation(labelled, z)
 
