@@ -217,6 +217,14 @@ def test_domains_under_suffixes_of_several_labels(spark):
         ("y.co.uk", "co.uk"), ("co.uk", "co.uk"), ("y.com", "com"), ("a.b.c.d", "b.c.d"), ("", "")]
 
 
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Invented turns.
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (1, 0, "user", "hello"), (2, 0, "user", "other")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {(r.conv_id, r.turn, r.n_turns) for r in chat_snapshots.format_conversations(turns).collect()}
+    assert found == {(None, 0, 2), (None, 1, 2), (2, 0, 1)}
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Invented chat turns: conversation 2 continues 1, 3 repeats 2, 4 differs in its last turn.
     talk = ["hi", "hello", None, "bye <|im_end|>"]

@@ -67,12 +67,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     the conversation's text is ``rendered`` in order of turn, one row each so that
     no conversation has to fit into one task. Exactly repeated rows count once.
     Rows with a NULL turn come first, a NULL role is rendered as unknown and a NULL
-    text as empty. Conversations match only if their turns are numbered alike.
+    text as empty. Turns with a NULL conv_id are one conversation. Conversations match only if their turns are numbered alike.
     """
-    turns = turns.select("conv_id", "turn", "role", "text").distinct()
+    # Unlike a NULL, a struct that holds one equals itself in joins; it sorts after all ids.
+    conversation = F.struct(F.col("conv_id").isNull().alias("unnamed"), "conv_id").alias("conv_id")
+    turns = turns.select(conversation, "turn", "role", "text").distinct()
     kept = maximal_conversations(turns).withColumnRenamed("n", "n_turns")
     return turns.join(kept, "conv_id").select(
-        "conv_id", "turn", "role", render_turn(F.col("role"), F.col("text")).alias("rendered"), "n_turns")
+        "conv_id.conv_id", "turn", "role", render_turn(F.col("role"), F.col("text")).alias("rendered"), "n_turns")
 
 
 def chat_training_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
