@@ -25,8 +25,9 @@ def codec():
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.one_of(st.sampled_from("theraing ▁\n\t'."), st.characters(exclude_categories=["Cs"]))))
 def test_any_text_equals_the_library(codec, text):
-    ids = codec.encode(text).tolist()
-    assert ids == codec.library.encode(text)
+    [ids], alike = codec.encode([text])
+    ids = ids.tolist()
+    assert alike == [True] and ids == codec.library.encode(text)
     assert codec.decode(ids) == codec.library.decode(ids)
 
 
@@ -47,4 +48,9 @@ def test_documents(spark, codec, tmp_path):
 def test_forgets_words_beyond_the_limit(codec, monkeypatch):
     monkeypatch.setattr(piece_codec, "MOST_WORDS", 2)
     text = "some few words that come again: some few words"
-    assert codec.encode(text).tolist() == codec.library.encode(text)
+    assert codec.encode([text])[0][0].tolist() == codec.library.encode(text)
+
+
+def test_other_ids_than_the_library_has_are_reported(codec, monkeypatch):
+    monkeypatch.setattr(codec, "merge", lambda word: [5])
+    assert codec.encode(["unheardof words", ""])[1] == [False, True]

@@ -4,9 +4,9 @@ A text starts as single characters. All adjacent pairs that form a piece wait in
 an agenda ordered by the piece's score, ties from the left; the best one is merged
 and its new neighbours join the agenda until it is empty. Characters without a
 piece are spelled in byte pieces. No piece of the usual vocabularies runs across
-the start of a word, so words are merged one by one and remembered. Every Arrow
-batch is also encoded and decoded by the sentencepiece library, and each row tells
-whether both agree.
+the start of a word, so words are merged one by one and remembered. The new words
+of every Arrow batch are also encoded by the sentencepiece library, and all ids
+decoded by it; each row tells whether both agree.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from tillroll.sources.tables import read_parquet_table
 
 SPACE = "▁"
-# Words longer than this are not remembered, and at most so many words are.
-LONGEST_WORD, MOST_WORDS = 64, 500_000
+# Words longer than this are not remembered. After so many others, only those that come again stay.
+LONGEST_WORD, MOST_WORDS = 64, 400_000
 # Rows of an Arrow batch that are encoded at a time.
 ROWS = 256
 
@@ -51,24 +51,43 @@ class PieceCodec(dict):
         self.spelling = [b"" if i in special else pieces[i].replace(SPACE, " ").encode() for i in every]
         for value, i in enumerate(self.byte_ids):
             self.spelling[i] = bytes([value])
+        merged = {c for piece in self.ids if len(piece) > 1 for c in piece}
+        self.alone = "".join(c for c in "\t\n\v\f\r" if c not in merged)
         self.words = re.compile(self._word_pattern())
+        self.earlier, self.unchecked, self.unlike = {}, {}, set()
 
     def _word_pattern(self) -> str:
         """Cuts a text only where no piece can run across."""
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return r"(?s).+"
-        merged = {c for piece in self.ids if len(piece) > 1 for c in piece}
-        alone = "".join(c for c in "\t\n\v\f\r" if c not in merged)
-        return rf"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else "")
+        return rf"{SPACE}*[^{SPACE}{self.alone}]+|{SPACE}+" + (f"|[{self.alone}]" if self.alone else "")
 
     def __missing__(self, word: str) -> bytes:
-        found = array("i", self.merge(word)).tobytes()
+        found = self.earlier.get(word)
+        if found is None:
+            found = self.unchecked[word] = array("i", self.merge(word)).tobytes()
         if len(word) <= LONGEST_WORD:
             if len(self) >= MOST_WORDS:
+                self.earlier = dict(self)
                 self.clear()
             self[word] = found
         return found
 
+    def check(self) -> None:
+        """Encode the words merged since the last check with the library and note those that it encodes otherwise.
+
+        The library puts a blank before every text that isn't empty. Words without
+        one, and single blanks, are encoded after a character that stands alone.
+        """
+        mark = self.alone[:1]
+        before = len(self.library.encode(mark))
+        fronted = [len(word) > 1 and word[0] == SPACE for word in self.unchecked]
+        texts = [word[1:] if front else mark + word for word, front in zip(self.unchecked, fronted)]
+        for (word, found), front, ids in zip(self.unchecked.items(), fronted, self.library.encode(texts, num_threads=1)):
+            if array("i", ids if front else ids[before:]).tobytes() != found:
+                self.unlike.add(word)
+        self.unchecked.clear()
+
     def merge(self, word: str) -> list[int]:
         """Piece ids of one word by merging the best adjacent pair until none is left."""
         size, cost_of = len(word), self.costs.get
@@ -95,10 +114,12 @@ class PieceCodec(dict):
                 found += [self.byte_ids[b] for b in symbol.encode()]
         return found
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text, without begin and end marks."""
-        words = self.words.findall(self.library.normalize(text))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """Piece ids of each text, without begin and end marks, and whether the library has the same for all its words."""
+        words = [self.words.findall(self.library.normalize(text)) for text in texts]
+        found = [np.frombuffer(b"".join(map(self.__getitem__, w)), np.int32) for w in words]
+        self.check()
+        return found, [not self.unlike or self.unlike.isdisjoint(w) for w in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text that piece ids stand for; the blank that encoding puts in front is taken off."""
@@ -132,15 +153,12 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
 
     ``model`` is the path of a SentencePiece model of the merge type with byte
     pieces; the driver reads it and sends it to the executors (about 0.5 MB).
-    ``encoded_alike`` tells whether the sentencepiece library gives the same ids. A
-    NULL or empty text has no ids. Every row is encoded on its own, whatever its id,
+    ``encoded_alike`` tells whether the sentencepiece library gives the same ids for
+    all words of the text. A NULL or empty text has no ids. Every row is encoded on its own, whatever its id,
     and other columns are left out.
     """
     def convert(codec: PieceCodec, texts: pa.Array) -> list[pa.Array]:
-        texts = [t or "" for t in texts.to_pylist()]
-        found = [codec.encode(t) for t in texts]
-        expected = codec.library.encode(texts, num_threads=1)
-        alike = [len(a) == len(b) and bool((a == np.array(b, np.int32)).all()) for a, b in zip(found, expected)]
+        found, alike = codec.encode([t or "" for t in texts.to_pylist()])
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))), pa.array(alike)]
 
