@@ -12,7 +12,16 @@ import pytest
 
 from compare import compare, duckdb_views
 from conftest import data_root
-from tillroll.plans import aa_design, customer_profile, data_quality, store_panel, weekly_mart
+from tillroll.plans import (
+    aa_design,
+    assortment,
+    comparisons,
+    customer_profile,
+    data_quality,
+    store_panel,
+    trusted_sales,
+    weekly_mart,
+)
 
 JOBS = [
     ("weekly_category_mart", weekly_mart.weekly_category_mart, weekly_mart.WEEKLY_CATEGORY_MART_SQL),
@@ -62,6 +71,11 @@ JOBS = [
     ("late_rows_by_date", data_quality.late_rows_by_date, data_quality.LATE_ROWS_BY_DATE_SQL),
     ("orphan_line_keys", data_quality.orphan_line_keys, data_quality.ORPHAN_LINE_KEYS_SQL),
     ("repeated_line_rows", data_quality.repeated_line_rows, data_quality.REPEATED_LINE_ROWS_SQL),
+    ("product_pair_affinity", assortment.product_pair_affinity, assortment.PRODUCT_PAIR_AFFINITY_SQL),
+    ("product_abc_xyz", assortment.product_abc_xyz, assortment.PRODUCT_ABC_XYZ_SQL),
+    ("trusted_sales_lines", trusted_sales.trusted_sales_lines, trusted_sales.TRUSTED_SALES_LINES_SQL),
+    ("like_for_like_sales", comparisons.like_for_like_sales, comparisons.LIKE_FOR_LIKE_SALES_SQL),
+    ("loyalty_cohort_retention", comparisons.loyalty_cohort_retention, comparisons.LOYALTY_COHORT_RETENTION_SQL),
 ]
 
 ODD_DIR = os.path.join(data_root(), "odd")
@@ -84,7 +98,8 @@ ODD_JOBS = [j for j in JOBS if j[0] in {
     "weekly_category_mart", "weekly_category_sales", "weekly_category_mart_keywords", "loyal_customer_profile", "store_week_panel",
     "card_favourite_store", "card_favourite_weekday", "loyalty_card_metrics", "receipts_latest_version",
     "duplicate_receipt_headers", "receipt_line_reconciliation", "orphan_line_keys", "repeated_line_rows",
-    "late_rows_by_date", "store_week_activity", "products_by_keyword", "stores_by_format"}]
+    "late_rows_by_date", "store_week_activity", "products_by_keyword", "stores_by_format", "product_pair_affinity",
+    "product_abc_xyz", "trusted_sales_lines", "like_for_like_sales", "loyalty_cohort_retention"}]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_JOBS, ids=[j[0] for j in ODD_JOBS])

@@ -58,8 +58,17 @@ def require_complete(matrix: DataFrame) -> DataFrame:
     return matrix.where(F.when(incomplete, F.raise_error(F.lit(PANEL_INCOMPLETE)).cast("boolean")).otherwise(True))
 
 
-def pair_distances(matrix: DataFrame) -> DataFrame:
-    """Euclidean distance for every ordered pair of distinct stores.
+def control_pool(stores: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stores`` that are in ``group`` and those outside it, by ``store_id``.
+
+    Stores of the group that ``stores`` lacks are in neither.
+    """
+    ids = group.select("store_id")
+    return stores.join(ids, "store_id", "left_semi"), stores.join(ids, "store_id", "left_anti")
+
+
+def pair_distances(matrix: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Euclidean distance for every ordered pair of distinct stores, or from ``matrix`` to ``others``.
 
     Returns ``store_id, other_id, sq_distance`` (exact decimal) and ``distance``.
     The self-join has only the inequality as condition: the output is every
@@ -68,7 +77,7 @@ def pair_distances(matrix: DataFrame) -> DataFrame:
     """
     zero = F.lit(0).cast("decimal(38,4)")
     a = matrix.select(F.col("store_id"), F.col("weekly_rto_exact").alias("_a"))
-    b = matrix.select(F.col("store_id").alias("other_id"), F.col("weekly_rto_exact").alias("_b"))
+    b = (others or matrix).select(F.col("store_id").alias("other_id"), F.col("weekly_rto_exact").alias("_b"))
     sq = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x - y) * (x - y)), zero,
                      lambda acc, v: acc + v)
     return (a.join(b, F.col("store_id") != F.col("other_id"))
