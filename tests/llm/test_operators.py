@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -120,28 +121,37 @@ def test_sites_needed_depend_on_the_length(spark):
         assert after[i] == [x for x in text.split("\n") if x not in gone]
 
 
-@pytest.mark.parametrize("block", [100_000, 7])
-def test_benchmark_windows_equal_brute_force(spark, docs, block):
+def test_benchmark_windows_equal_brute_force(spark, docs, tmp_path):
     passage = prose(1, 120)
     items = [(1, " ".join(passage[5:40])), (2, "One, TWO"), (10, " ".join(prose(99))), (3, None), (4, "..."),
-             (5, " ".join(passage[20:29] + ["other"]))]
-    found = decontaminate.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"), block=block)
+             (5, " ".join(passage[20:29] + ["other"])), (6, "same words again and again here now then same words")]
+    # Ids may be missing or repeated: every row has its own result.
+    docs = docs.select(F.when(F.col("doc_id") % 4 > 0, F.col("doc_id") % 10).alias("doc_id"), "text", F.lit("clash").alias("places"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     windows = defaultdict(set)
     for item, text in items:
         w = decontaminate.plain_words((text or "").encode())
         for i in range(max(1, len(w) - 9) if w else 0):
             windows[tuple(w[i:i + 10])].add(str(item))
-    texts = {r.doc_id: r.text for r in docs.collect()}
-    for row in found.collect():
-        w = decontaminate.plain_words((texts[row.doc_id] or "").encode())
+    expected, clean = [], []
+    for row in docs.collect():
+        w = decontaminate.plain_words((row.text or "").encode())
         hit, ids = set(), set()
         for window, of in windows.items():
             for i in range(len(w) - len(window) + 1):
                 if tuple(w[i:i + len(window)]) == window:
                     hit |= set(range(i, i + len(window)))
                     ids |= of
-        assert row.n_words == len(w) and row.item_ids == sorted(ids)
-        assert {k for s in row.spans for k in range(s.start, s.end)} == hit
+        digest = sha256(",".join(sorted(ids)).encode()).hexdigest()
+        expected.append((row.doc_id, len(w), len(hit), len(ids), digest, bool(hit)))
+        clean += [tuple(row)] * (not hit)
+    found = decontaminate.contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    assert 3 <= len(clean) <= len(expected) - 3
+    kept = decontaminate.without_benchmark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
+    assert decontaminate.without_benchmark(docs, kept.select(F.lit(1).alias("item_id"), "text").limit(0)).count() == len(expected)
 
 
 def test_mix_meets_targets_and_limits(spark):

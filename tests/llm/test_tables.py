@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import base64
+import os
+
+import pytest
 
 import corpus_pipeline
 from tillroll.llm import token_lengths
@@ -26,6 +29,24 @@ def test_length_report(spark, tmp_path):
     assert token_lengths.limit_report(token_lengths.token_counts(docs.limit(0), str(vocabulary))).count() == 0
 
 
+@pytest.fixture(scope="module")
+def counter():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return token_lengths.TokenCounter(file.read())
+
+
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t", "\x85\u3000"])
+@pytest.mark.parametrize("around", [("", ""), ("a", ""), ("", "b"), ("it's", "'s"), ("é ", " 1\n"), ("x\n", "\x1c!")])
+def test_long_blank_runs_count_as_the_encoder_does(counter, blank, around):
+    text = (blank * 1500).join([*around, "more words"])
+    assert counter.count(text) == len(counter.texts.encode_ordinary(text))
+
+
+def test_millions_of_blanks_are_counted(counter):
+    assert counter.count("a" + " " * 5_000_000 + "b") == 5_000_001
+    assert counter.count("\n" * 5_000_000) == 2_500_000
+
+
 def test_pipeline_keeps_documents_columns_and_order(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     left = docs

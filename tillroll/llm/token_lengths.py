@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,13 +23,36 @@ from tillroll.sources.tables import read_parquet_table
 
 # How the byte-level vocabularies split a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern looks ahead from every blank of a run, which overflows the stack on very long ones.
+LONG_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 BLOCK = 1024
 
 
+class TokenCounter:
+    """Counts the tokens of texts for the ranks of one vocabulary."""
+
+    def __init__(self, ranks: bytes):
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.texts, self.runs = (tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+                                 for pattern in (PATTERN, r"\s+"))
+
+    def count(self, text: str | None) -> int:
+        """Number of tokens of a text; 0 for NULL.
+
+        A long run of blanks is one part of the split text, but for its last blank where
+        more text follows: that one belongs to the next word or stands alone.
+        """
+        total, at = 0, 0
+        for run in LONG_RUN.finditer(text or ""):
+            end = run.end() - (run.end() < len(text))
+            total += len(self.texts.encode_ordinary(text[at:run.start()])) + len(self.runs.encode_ordinary(text[run.start():end]))
+            at = end
+        return total + len(self.texts.encode_ordinary(text[at:])) if text else 0
+
+
 @cache
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+def _counter(ranks: bytes) -> TokenCounter:
+    return TokenCounter(ranks)
 
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -41,9 +65,9 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks.value).encode_ordinary
+        count = _counter(ranks.value).count
         for batch in batches:
-            lengths = [len(encode(t)) if t else 0 for t in batch.column("text").to_pylist()]
+            lengths = [count(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], ["doc_id", "length"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
