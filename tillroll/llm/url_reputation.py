@@ -3,8 +3,8 @@
 Labelled page outcomes are counted per host, registered domain and suffix. Each
 level's good rate is shrunk towards its parent's through a beta-binomial prior
 whose strength is estimated from the spread of the level's own rates, so a host
-with few labels takes its domain's rate and a host with many keeps its own. A
-page is blocked when even the upper posterior bound of its good rate is below
+with few labels takes its domain's rate and a host with many keeps its own. A host
+without labels may turn out as good or bad as its domain's hosts do. A page is blocked when even the upper posterior bound of its good rate is below
 the wanted rate: hosts without evidence against them stay.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import read_parquet_table
 
+# IPv4 and IPv6 addresses have no domain but themselves.
+ADDRESS, ADDRESSES = r"^([0-9]{1,3}(\.[0-9]{1,3}){3}|\[.*)$", "(address)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -86,6 +88,7 @@ def with_site_levels(pages: DataFrame, public_suffixes: tuple[str, ...] = PUBLIC
     """Add ``site`` (host without port), ``suffix`` and ``domain`` (the suffix and one label more).
 
     The suffix is the longest of ``public_suffixes`` that the site ends in, else its last label.
+    An IP address is its own domain.
     """
     by_labels = {}
     for name in public_suffixes:
@@ -93,10 +96,12 @@ def with_site_levels(pages: DataFrame, public_suffixes: tuple[str, ...] = PUBLIC
     labels = F.lit(1)
     for n in sorted(by_labels):
         labels = F.when(F.substring_index("site", ".", -n).isin(by_labels[n]), n).otherwise(labels)
+    address = F.col("site").rlike(ADDRESS)
     return (pages.withColumn("site", F.regexp_replace("host", r":[0-9]*$", ""))
             .withColumn("_labels", labels)
-            .withColumn("domain", F.expr("substring_index(site, '.', -_labels - 1)"))
-            .withColumn("suffix", F.expr("substring_index(site, '.', -_labels)")).drop("_labels"))
+            .withColumn("domain", F.when(address, F.col("site")).otherwise(F.expr("substring_index(site, '.', -_labels - 1)")))
+            .withColumn("suffix", F.when(address, ADDRESSES).otherwise(F.expr("substring_index(site, '.', -_labels)")))
+            .drop("_labels"))
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -115,33 +120,36 @@ def _prior_strength(groups: DataFrame) -> float:
     return min(1e4, max(1.0, 1 / correlation - 1)) if correlation > 0 else 1e4
 
 
-def site_reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame, float]:
-    """Posterior good rates of sites, domains and suffixes, and the overall rate.
+def upper_bound(rate: Column, labels: Column, z: float) -> Column:
+    """Upper bound at ``z`` standard deviations of a beta posterior with a mean of ``rate`` and so many ``labels``, prior ones included."""
+    return F.least(F.lit(1.0), rate + z * F.sqrt(rate * (1 - rate) / (labels + 1)))
+
+
+def site_reputation(outcomes: DataFrame, z: float = 1.645) -> tuple[DataFrame, DataFrame, DataFrame, float, float]:
+    """Posterior good rates of sites, domains and suffixes, the overall rate and the strength of a site's prior.
 
     ``outcomes`` has ``site``, ``domain``, ``suffix`` and ``good`` (0 or 1; NULL
-    is not a label). Each returned table has its key, ``rate`` and ``upper``, the
-    rate's upper bound at ``z`` standard deviations.
+    is not a label). Each returned table has its key and ``rate``, that of the sites
+    also ``upper``, the rate's upper bound at ``z`` standard deviations.
     """
     counts = (outcomes.where(F.col("good").isNotNull()).groupBy("suffix", "domain", "site")
               .agg(F.count("*").alias("n"), F.sum("good").alias("good")))
     total = counts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = (total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5
 
-    def shrunk(groups: DataFrame) -> DataFrame:
+    def shrunk(groups: DataFrame) -> tuple[DataFrame, float]:
         k = _prior_strength(groups)
-        a, b = F.col("good") + k * F.col("prior"), F.col("n") - F.col("good") + k * (1 - F.col("prior"))
-        rate = a / (a + b)
-        return groups.withColumn("rate", rate).withColumn(
-            "upper", F.least(F.lit(1.0), rate + z * F.sqrt(rate * (1 - rate) / (a + b + 1)))).drop("prior")
+        rate = (F.col("good") + k * F.col("prior")) / (F.col("n") + k)
+        return groups.withColumn("rate", rate).withColumn("upper", upper_bound(F.col("rate"), F.col("n") + k, z)).drop("prior"), k
 
     def level(*keys: str) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
 
-    suffixes = shrunk(level("suffix").withColumn("prior", F.lit(overall)))
-    domains = shrunk(level("suffix", "domain").join(
+    suffixes, _ = shrunk(level("suffix").withColumn("prior", F.lit(overall)))
+    domains, _ = shrunk(level("suffix", "domain").join(
         suffixes.select("suffix", F.col("rate").alias("prior")), "suffix"))
-    sites = shrunk(counts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
-    return sites, domains, suffixes, overall
+    sites, strength = shrunk(counts.join(domains.select("domain", F.col("rate").alias("prior")), "domain"))
+    return sites, domains, suffixes, overall, strength
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
@@ -153,26 +161,27 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
     ``good`` (0 or 1). Repeated pages are judged one by one. A URL that is NULL
     or lacks ``://`` has empty host and path, fits no rule and takes the overall
     rate unless such pages have labels. Hosts without labels take their
-    domain's, suffix's or the overall rate; pass ``public_suffixes`` to have more or
+    domain's, suffix's or the overall rate, with the uncertainty of a host's prior; pass ``public_suffixes`` to have more or
     other suffixes of several labels than the common ones.
 
     Returns page_id, host, path, rule, verdict, good_rate (the posterior mean)
-    and good_rate_upper.
+    and good_rate_upper. A page that ``outcomes`` labels several times counts as often.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     parts = with_site_levels(parts, public_suffixes)
     labelled = parts.join(outcomes.select("page_id", "good"), "page_id")
-    sites, domains, suffixes, overall = site_reputation(labelled, z)
+    sites, domains, suffixes, overall, strength = site_reputation(labelled, z)
 
     def named(table: DataFrame, key: str) -> DataFrame:
-        return table.select(key, F.col("rate").alias(f"{key}_rate"), F.col("upper").alias(f"{key}_upper"))
+        return table.select(key, F.col("rate").alias(f"{key}_rate"))
 
     # One row per host decides, so the pages of a busy host meet one small table.
     hosts = (parts.select("site", "domain", "suffix").distinct()
-             .join(named(sites, "site"), "site", "left").join(named(domains, "domain"), "domain", "left")
-             .join(named(suffixes, "suffix"), "suffix", "left")
-             .select("site", F.coalesce("site_rate", "domain_rate", "suffix_rate", F.lit(overall)).alias("good_rate"),
-                     F.coalesce("site_upper", "domain_upper", "suffix_upper", F.lit(1.0)).alias("good_rate_upper")))
+             .join(sites.select("site", F.col("rate").alias("site_rate"), "upper"), "site", "left")
+             .join(named(domains, "domain"), "domain", "left").join(named(suffixes, "suffix"), "suffix", "left")
+             .withColumn("good_rate", F.coalesce("site_rate", "domain_rate", "suffix_rate", F.lit(overall)))
+             .select("site", "good_rate", F.coalesce("upper", upper_bound(F.col("good_rate"), F.lit(strength), z))
+                     .alias("good_rate_upper")))
     by_reputation = F.when(F.col("good_rate_upper") < min_good_rate, "block").otherwise("allow")
     return (parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
             .join(hosts, "site", "left")
