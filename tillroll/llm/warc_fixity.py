@@ -39,11 +39,13 @@ def archive_records(pages: DataFrame, pages_per_file: int = 500) -> DataFrame:
 def record_digests(records: DataFrame) -> DataFrame:
     """file, node (the record's offset) and SHA-256 digest of every record (``file``, ``offset``, ``content``).
 
-    A NULL content is hashed as empty. Repeated rows of one offset have their
+    So that they can be compared, names of files are put after a ``=``, a NULL name is
+    empty and a NULL offset -1. A NULL content is hashed as empty. Repeated rows of one offset have their
     digests joined, so that one copy more or less is a difference.
     """
     digest = F.sha2(F.coalesce("content", F.lit(b"")), 256)
-    return (records.select("file", F.col("offset").alias("node"), digest.alias("digest"))
+    file, node = F.coalesce(F.concat(F.lit("="), "file"), F.lit("")), F.coalesce("offset", F.lit(-1)).cast("long")
+    return (records.select(file.alias("file"), node.alias("node"), digest.alias("digest"))
             .groupBy("file", "node").agg(F.array_join(F.array_sort(F.collect_list("digest")), ",").alias("digest")))
 
 
@@ -69,7 +71,8 @@ def differing_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
 
     Returns file, offset, status (``damaged``, ``missing`` from the replica or
     ``surplus`` in it), digest and replica_digest. Equal replicas, also empty ones,
-    give no rows; a file that only one side has is reported record by record.
+    give no rows; a file that only one side has is reported record by record. Records
+    without a file name or offset are compared like those of one more file or range.
     """
     sides = [cut_lineage(record_digests(side)) for side in (primary, replica)]
     last = max(side.agg(F.coalesce(F.max("node"), F.lit(0))).first()[0] for side in sides)
@@ -86,4 +89,5 @@ def differing_records(primary: DataFrame, replica: DataFrame) -> DataFrame:
                     .where(~F.col("digest").eqNullSafe(F.col("replica_digest"))))
     status = (F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "surplus")
               .otherwise("damaged"))
-    return suspects.select("file", F.col("node").alias("offset"), status.alias("status"), "digest", "replica_digest")
+    file, offset = F.when(F.col("file") != "", F.expr("substring(file, 2)")), F.when(F.col("node") >= 0, F.col("node"))
+    return suspects.select(file.alias("file"), offset.alias("offset"), status.alias("status"), "digest", "replica_digest")
