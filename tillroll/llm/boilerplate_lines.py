@@ -44,10 +44,9 @@ def line_key(line: Column) -> Column:
 
 
 def text_lines(docs: DataFrame, spread: Spread) -> DataFrame:
-    """doc_id, site, key and ``needed`` sites of every line that can count as shared."""
-    line = F.explode(F.split("text", "\n"))
-    return (docs.select("doc_id", F.col("source").alias("site"), line.alias("line"))
-            .select("doc_id", "site", line_key(F.col("line")).alias("key"),
+    """doc_id, site, place in the text, key and ``needed`` sites of every line that can count as shared."""
+    return (docs.select("doc_id", F.col("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+            .select("doc_id", "site", "place", line_key(F.col("line")).alias("key"),
                     spread.sites(F.btrim("line", F.lit(BLANKS))).alias("needed"))
             .where(F.col("needed").isNotNull()))
 
@@ -86,12 +85,18 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20
     lines = cut_lineage(text_lines(docs, Spread(min_chars, short_sites, min_sites, long_chars, long_sites)))
     spread = cut_lineage(widespread_lines(lines))
     removed = (lines.join(spread, "key").where("doc_id <> first_doc")
-               .groupBy("doc_id").agg(F.collect_set("key").alias("_removed"), F.count("*").alias(count_as)))
-    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", line_key(line)))
-    return (docs.join(removed, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n")))
-            .withColumn(count_as, F.coalesce(count_as, F.lit(0)))
-            .select(*docs.columns, count_as))
+               .groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")))
+    # What stands between two removed lines stays. Every line is copied once, however long
+    # the text; as an element of an array the split text is made once, too.
+    def without_removed(lines: Column) -> Column:
+        return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "places"), F.concat("places", F.array(F.size(lines))),
+                                    lambda last, following: F.slice(lines, last + 2, following - last - 1)))
+
+    rest = F.flatten(F.transform(F.array(F.split("row.text", "\n")), without_removed))
+    new = {"text": F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))}
+    return (docs.select(F.struct(*docs.columns).alias("row"), "doc_id").join(removed, "doc_id", "left")
+            .select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns],
+                    F.coalesce(F.size("places"), F.lit(0)).cast("long").alias(count_as)))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
