@@ -154,6 +154,27 @@ def test_benchmark_windows_equal_brute_force(spark, docs, tmp_path):
     assert decontaminate.without_benchmark(docs, kept.select(F.lit(1).alias("item_id"), "text").limit(0)).count() == len(expected)
 
 
+def test_shared_lines_leave_long_texts_and_all_columns(spark):
+    # Invented: one page of 40,000 lines of which every second is also on nine other sites.
+    shared = [f"an invented shared line number {i}" for i in range(20_000)]
+    own = [f"the long page's own line {i}" for i in range(20_000)]
+    rows = [(i, "\n".join(shared), f"s{i}", i) for i in range(9)] + [(9, "\n".join(x for p in zip(own, shared) for x in p), "s9", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _removed int").withColumn("places", F.lit("clash"))
+    found = {r.doc_id: r for r in boilerplate_lines.remove_shared_lines(docs).collect()}
+    assert found[9].text == "\n".join(own) and found[9].n_removed == 20_000 and found[0].text == rows[0][1]
+    assert all((r._removed, r.places) == (i, "clash") for i, r in found.items())
+
+
+def test_mix_keeps_columns_and_cuts_few_documents(spark):
+    rows = [(i, f"s{i % 3}", 50 + i % 200, i, -i) for i in range(6000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long, start long, target long")
+    mix = source_mix.mix_sources(sizes, shard_words=50_000)
+    assert mix.columns == ["doc_id", "source", "size", "start", "source_size", "target", "taken", "whole", "passages"]
+    found = mix.collect()
+    assert all(r.start == r.doc_id for r in found)
+    assert 0 < sum(len(r.passages) for r in found) < 0.02 * sum(r.whole for r in found)
+
+
 def test_mix_meets_targets_and_limits(spark):
     pick = random.Random(5)
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", pick.choice([0, 3, 250, 900, 4000])) for i in range(900)]
@@ -215,6 +236,57 @@ def test_url_rules_and_reputation(spark):
     assert found[0][3] == "block" and found[107][3] == "allow"
 
 
+def shrunk_rates(labels, z=1.645):
+    """(rate, upper bound) by host for labels (host, good) under two-label domains, and the strength of a host's prior."""
+    def counts(part):
+        found = defaultdict(lambda: [0, 0])
+        for host, good in labels:
+            found[part(host)][0] += 1
+            found[part(host)][1] += good
+        return found
+
+    rates, strength = {"": (sum(g for _, g in labels) + 1) / (len(labels) + 2)}, 0
+    for depth in (1, 2, 9):
+        groups = counts(lambda h, depth=depth: ".".join(h.split(".")[-depth:]))
+        prior = {g: rates["" if depth == 1 else ".".join(g.split(".")[-(1 if depth == 2 else 2):])] for g in groups}
+        within = sum(p * (1 - p) for p in prior.values())
+        seen = sum(n * (good / n - prior[g]) ** 2 for g, (n, good) in groups.items())
+        pairs = sum(prior[g] * (1 - prior[g]) * (n - 1) for g, (n, _) in groups.items())
+        same = (seen - within) / pairs if pairs else 1 / 11
+        strength = min(1e4, max(1.0, 1 / same - 1)) if same > 0 else 1e4
+        hosts = {g: ((good + strength * prior[g]) / (n + strength), n + strength) for g, (n, good) in groups.items()}
+        if depth < 9:
+            rates |= {g: rate for g, (rate, _) in hosts.items()}
+
+    def bound(rate, n):
+        return min(1.0, rate + z * math.sqrt(rate * (1 - rate) / (n + 1)))
+
+    return {h: (rate, bound(rate, n)) for h, (rate, n) in hosts.items()}, rates, lambda rate: bound(rate, strength)
+
+
+def test_rates_and_bounds_equal_brute_force(spark):
+    # Invented labels: in one domain two hosts in five are good; one host has a single bad label, one has none.
+    pick = random.Random(8)
+    labels = [(f"h{i}.mixed.org", int(i % 5 < 2)) for i in range(40) for _ in range(6)] + [("one.mixed.org", 0)]
+    labels += [(f"w{i % 9}.fine.net", int(pick.random() < 0.9)) for i in range(80)]
+    pages = [(i, f"http://{h}/x", g) for i, (h, g) in enumerate(labels)] + [(900, "http://none.mixed.org/", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, good int")
+    found = {r.host: r for r in url_reputation.judge_urls(table, table.select("page_id", "good"), rules=()).collect()}
+    expected, rates, unlabelled = shrunk_rates(labels)
+    for host, (rate, upper) in expected.items():
+        assert (found[host].good_rate, found[host].good_rate_upper) == (pytest.approx(rate), pytest.approx(upper))
+    none = found["none.mixed.org"]
+    assert none.good_rate == pytest.approx(rates["mixed.org"])
+    assert none.good_rate_upper == pytest.approx(unlabelled(none.good_rate)) and none.verdict == "allow"
+    assert none.good_rate_upper >= found["one.mixed.org"].good_rate_upper
+
+
+def test_addresses_are_their_own_domains(spark):
+    hosts = [("10.1.2.3:80", "10.1.2.3"), ("99.1.2.3", "99.1.2.3"), ("[::1]:8080", "[::1]"), ("a.b.1.2", "1.2")]
+    found = url_reputation.with_site_levels(spark.createDataFrame(hosts, "host string, expected string")).collect()
+    assert all(r.domain == r.expected for r in found)
+
+
 def test_domains_under_suffixes_of_several_labels(spark):
     # Invented hosts: one domain with good pages, another with bad ones, and a new host of each.
     hosts = ["a.good.co.uk"] * 40 + ["a.bad.co.uk"] * 40 + ["new.good.co.uk", "new.bad.co.uk"]
@@ -272,6 +344,15 @@ def test_fixity_audit_finds_every_difference(spark, monkeypatch):
     assert warc_fixity.differing_records(records, records).count() == 0
 
 
+def test_fixity_audit_finds_damage_without_name_or_offset(spark):
+    # Made-up records, three of them changed on purpose.
+    rows = [("a", 0, b"x"), ("a", None, b"x"), (None, 5, b"x"), (None, None, b"x"), ("", 1, b"x")]
+    changed = [r if i in (0, 4) else (*r[:2], b"damaged") for i, r in enumerate(rows)]
+    sides = [spark.createDataFrame(side, "file string, offset long, content binary") for side in (rows, changed)]
+    found = warc_fixity.differing_records(*sides).collect()
+    assert {(r.file, r.offset, r.status) for r in found} == {(*r[:2], "damaged") for r in rows[1:4]}
+
+
 @pytest.mark.parametrize("most", [5, 100_000])
 def test_model_counts_and_probabilities(docs, monkeypatch, most):
     # A short dictionary leaves most words to their joined counts.
@@ -314,9 +395,8 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert left(quality_rules.keep_good_documents(docs)) == Counter(rows[:-1])
     assert left(boilerplate_lines.drop_shared_lines(docs)) == Counter(rows)
     assert left(near_duplicates.one_of_each_group(docs)) == Counter([*rows[:3], rows[5], rows[6]])
-    for block in (100_000, 2):
-        assert left(decontaminate.without_benchmark(docs, items, block=block)) == Counter(
-            r for r in rows if r[1] != other)
+    assert left(decontaminate.without_benchmark(docs, items)) == Counter(
+        r for r in rows if r[1] != other)
     # Half as many words again as the rows have, give or take a block; each text keeps its own id.
     mixed = source_mix.mixed_documents(docs).collect()
     assert abs(sum(r.taken for r in mixed) - 1.5 * sum(len(words(t)) for _, t in rows)) <= 64

@@ -4,7 +4,8 @@ Each source gets a target number of words. Whole passes over the source are
 taken first; what is left of the target is handed out in blocks of equally many
 words, to sources and then to the shards of each source, always to the highest
 quotient votes / (2 * seats + 1). A shard lays its documents end to end in a
-seeded order and takes its quota of evenly spaced blocks from a seeded start.
+seeded order and takes its quota of blocks in a row from a seeded start, going on at
+its beginning after its end, so that few documents are cut.
 The mixed corpus holds exactly these words: a row for every whole pass over a
 document and one for every passage cut out of it.
 """
@@ -19,6 +20,12 @@ from tillroll.session import new_state_folder
 from tillroll.sources.tables import read_parquet_table
 
 
+# Columns that the mix adds.
+ADDED = ("source_size", "target", "taken", "whole", "passages")
+# Up to so many sources (a few MB) are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 50_000
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), total_share: float = 1.5,
                    most_repeats: float = 2.0) -> DataFrame:
     """Target words per source: shares by weight, held at ``most_repeats`` times the source.
@@ -76,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
     """Which words the mix takes of every document.
 
     ``docs`` has ``doc_id``, ``source`` and ``size`` (words); other columns are
-    kept. Adds source_size, target, taken, whole and passages. ``whole`` is how
+    kept unless they bear the name of an added one. Adds source_size, target, taken, whole and passages. ``whole`` is how
     often the full document is taken and ``passages`` what is taken besides, from
     one further pass: ``first`` (counted from 0) and ``words`` of each run of chosen
     blocks. ``taken`` is the sum of both in words, at most
@@ -85,10 +92,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
     seed give the same result under any partitioning. A document without words
     gives 0; an empty table gives no rows.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "source", "size")]
+    others = [c for c in docs.columns if c not in ("doc_id", "source", "size", *ADDED)]
     # Sources are joined by a key that is never NULL.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    docs = docs.select("doc_id", "source", "size", *others, key.alias("skey"))
+    # Other columns travel in one of their own, where their names clash with none.
+    docs = docs.select("doc_id", "source", "size", F.struct(F.lit(0), *others).alias("others"), key.alias("skey"),
+                       F.struct(*order).alias("order"))
     sizes = docs.groupBy("skey", "source").agg(F.sum("size").alias("source_size"))
     plan = (source_targets(sizes, weights, total_share, most_repeats)
             .withColumn("skey", key)
@@ -103,24 +112,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
                        .select("skey", "source_size", "target", "passes", "shards",
                                F.coalesce("source_blocks", F.lit(0)).alias("source_blocks")))
 
-    placed = (docs.join(plan, "skey")
-              .withColumn("shard", F.pmod(F.xxhash64(*order, F.lit(seed)), F.col("shards"))))
+    # Documents stay where they are unless there are very many sources.
+    placed = (docs.join(F.broadcast(plan) if plan.count() <= BROADCAST_ROWS else plan, "skey")
+              .withColumn("shard", F.pmod(F.xxhash64("order", F.lit(seed)), F.col("shards"))))
     shard = Window.partitionBy("skey", "shard")
-    laid = shard.orderBy(F.xxhash64(*order, F.lit(seed + 1)), *order, "size")
+    laid = shard.orderBy(F.xxhash64("order", F.lit(seed + 1)), "order", "size")
     placed = (placed.withColumn("end", F.sum("size").over(laid.rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("start", F.col("end") - F.col("size")))
     shards = placed.groupBy("skey", "shard").agg(F.sum("size").alias("shard_size"),
                                                  F.first("source_blocks").alias("source_blocks"))
     shard_quotas = highest_quotients(shards, "shard_size", F.col("source_blocks"), ["skey", "shard"], ["skey"])
     quota = (shards.join(shard_quotas, ["skey", "shard"])
-             .select("skey", "shard", F.ceil(F.col("shard_size") / block_words).alias("blocks"), "seats"))
+             .select("skey", "shard", F.greatest(F.ceil(F.col("shard_size") / block_words), F.lit(1)).alias("blocks"), "seats"))
 
-    # Of a shard's blocks 0..n-1, `seats` evenly spaced ones are taken: block j is
-    # when the running count (j + phase) * seats / n passes a whole number there.
+    # Of a shard's blocks 0..n-1, `seats` in a row are taken from block `phase` on, after the last the first.
     phase = F.pmod(F.xxhash64("skey", "shard", F.lit(seed + 2)), F.col("blocks"))
 
     def chosen_before(block: Column) -> Column:
-        return F.floor((block + F.col("phase")) * F.col("seats") / F.col("blocks"))
+        end = F.col("phase") + F.col("seats")
+        return F.greatest(F.least(block, end) - F.col("phase"), F.lit(0)) + F.greatest(F.least(block, end - F.col("blocks")), F.lit(0))
 
     def chosen_words(upto: Column) -> Column:
         block = F.floor(upto / block_words)
@@ -143,7 +153,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), t
     return (placed.join(quota, ["skey", "shard"], "left")
             .withColumn("seats", F.least("seats", "blocks")).withColumn("phase", phase)
             .withColumn("extra", F.coalesce(chosen_words(F.col("end")) - chosen_words(F.col("start")), F.lit(0)))
-            .select("doc_id", "source", F.col("size").cast("long"), *others, F.col("source_size").cast("long"), "target",
+            .select("doc_id", "source", F.col("size").cast("long"), *[F.col("others")[c].alias(c) for c in others], F.col("source_size").cast("long"), "target",
                     (F.col("passes") * F.col("size") + F.col("extra")).cast("long").alias("taken"),
                     (F.col("passes") + full.cast("long")).cast("long").alias("whole"),
                     F.when(~full & (F.col("extra") > 0), runs).otherwise(F.array()).alias("passages")))
