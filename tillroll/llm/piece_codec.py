@@ -28,6 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from tillroll.sources.tables import read_parquet_table
 
 SPACE = "▁"
+# Latin letters, and the marks that usually end a word.
+LETTERS, MARKS = "a-zA-ZÀ-ÖØ-öø-ɏ", ".,;:!?"
 # Words longer than this are not remembered. After so many others, only those that come again stay.
 LONGEST_WORD, MOST_WORDS = 64, 400_000
 # Rows of an Arrow batch that are encoded at a time.
@@ -60,7 +62,10 @@ class PieceCodec(dict):
         """Cuts a text only where no piece can run across."""
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             return r"(?s).+"
-        return rf"{SPACE}*[^{SPACE}{self.alone}]+|{SPACE}+" + (f"|[{self.alone}]" if self.alone else "")
+        pattern = rf"{SPACE}*[^{SPACE}{self.alone}]+|{SPACE}+" + (f"|[{self.alone}]" if self.alone else "")
+        # Without the marks that end them there are fewer different words.
+        ends = "".join(c for c in MARKS if not any(re.search(f"[{LETTERS}][{c}]", piece) for piece in self.ids))
+        return rf"{SPACE}*[{LETTERS}]+(?=[{ends}])|{pattern}" if ends else pattern
 
     def __missing__(self, word: str) -> bytes:
         found = self.earlier.get(word)
@@ -108,10 +113,10 @@ class PieceCodec(dict):
         found, at = [], 0
         while at < size:
             symbol, at = word[at:ends[at]], ends[at]
-            if symbol in self.ids:
-                found.append(self.ids[symbol])
-            else:
+            if (number := self.ids.get(symbol)) is None:
                 found += [self.byte_ids[b] for b in symbol.encode()]
+            else:
+                found.append(number)
         return found
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
