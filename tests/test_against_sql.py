@@ -15,9 +15,12 @@ from conftest import data_root
 from tillroll.plans import (
     aa_design,
     assortment,
+    campaigns,
+    closings,
     comparisons,
     customer_profile,
     data_quality,
+    store_events,
     store_panel,
     trusted_sales,
     weekly_mart,
@@ -76,6 +79,11 @@ JOBS = [
     ("trusted_sales_lines", trusted_sales.trusted_sales_lines, trusted_sales.TRUSTED_SALES_LINES_SQL),
     ("like_for_like_sales", comparisons.like_for_like_sales, comparisons.LIKE_FOR_LIKE_SALES_SQL),
     ("loyalty_cohort_retention", comparisons.loyalty_cohort_retention, comparisons.LOYALTY_COHORT_RETENTION_SQL),
+    ("loyalty_rfm_scores", campaigns.loyalty_rfm_scores, campaigns.LOYALTY_RFM_SCORES_SQL),
+    ("product_rebuy_reminders", campaigns.product_rebuy_reminders, campaigns.PRODUCT_REBUY_REMINDERS_SQL),
+    ("revenue_restatements", closings.revenue_restatements, closings.REVENUE_RESTATEMENTS_SQL),
+    ("suspected_stockouts", store_events.suspected_stockouts, store_events.SUSPECTED_STOCKOUTS_SQL),
+    ("closed_store_migration", store_events.closed_store_migration, store_events.CLOSED_STORE_MIGRATION_SQL),
 ]
 
 ODD_DIR = os.path.join(data_root(), "odd")
@@ -99,7 +107,8 @@ ODD_JOBS = [j for j in JOBS if j[0] in {
     "card_favourite_store", "card_favourite_weekday", "loyalty_card_metrics", "receipts_latest_version",
     "duplicate_receipt_headers", "receipt_line_reconciliation", "orphan_line_keys", "repeated_line_rows",
     "late_rows_by_date", "store_week_activity", "products_by_keyword", "stores_by_format", "product_pair_affinity",
-    "product_abc_xyz", "trusted_sales_lines", "like_for_like_sales", "loyalty_cohort_retention"}]
+    "product_abc_xyz", "trusted_sales_lines", "like_for_like_sales", "loyalty_cohort_retention",
+    "loyalty_rfm_scores", "product_rebuy_reminders", "revenue_restatements", "suspected_stockouts", "closed_store_migration"}]
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_JOBS, ids=[j[0] for j in ODD_JOBS])
