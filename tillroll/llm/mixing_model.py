@@ -9,10 +9,17 @@ corpus.
 For each decision several predictors, each knowing another part of the context,
 state a probability from counts. Their log-odds are added with weights that a
 gate selects by the depth of the decision and by how often the fullest context
-was seen. The weights are learned online, one step per batch of decisions, each
+was was seen. The weights are learned online, one step per batch of decisions, each
 decision predicted without its own occurrence. As contexts are hashed into a fixed
 number of rows, the mixed probabilities of all words fit into a table of known
 size.
+
+Word order beyond that comes from phrases. Some dictionary words end a phrase
+wherever they stand, so every text falls into phrases in one way only. How often each
+phrase follows each such word is counted over the whole corpus, in a table that grows
+with it and is joined. This predictor refines the mixed one with a weight that adapts
+to each text: the text's probability is averaged over several weights, so the one
+that suits it prevails as the text goes on.
 """
 
 from __future__ import annotations
@@ -25,6 +32,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +61,10 @@ WORDS = Shape(32, 2, 1 << 17)
 BYTES = Shape(32, 512, 256)
 # Part of each word's probability that comes from the words of the text so far.
 REPEATS = 0.1
+# Every so many dictionary words, by frequency, there is one that ends a phrase.
+PHRASE_ENDS = 8
+# Parts of a phrase's probability that come from the phrases counted in the corpus; each text finds its own.
+PHRASE_WEIGHTS = (0.001, 0.1, 0.9)
 
 
 def word_contexts(ids: np.ndarray) -> np.ndarray:
@@ -163,6 +175,25 @@ def spelled(words: list[bytes], ids: np.ndarray) -> tuple[list[bytes], np.ndarra
     return rare, np.frombuffer(b"".join(chain.from_iterable(zip(rare, repeat(b" ")))), np.uint8)
 
 
+def phrases(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each phrase of a text starts, the word before it, and a hash of both.
+
+    ``end`` is the number of the end mark, which stands before the first phrase.
+    Words outside the dictionary are alike here, as their own probability is added apart.
+    """
+    starts = np.concatenate(([0], np.flatnonzero(ids[:-1] % PHRASE_ENDS == 0) + 1))
+    before = np.concatenate(([end], ids[starts[1:] - 1]))
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    powers = np.cumprod(np.full(place.max() + 2, 0x9E3779B97F4A7C15, np.uint64))
+
+    def scatter(x: np.ndarray) -> np.ndarray:
+        x = (x.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        return (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+    keys = scatter(np.add.reduceat(scatter(ids) * powers[place + 1], starts) + scatter(before))
+    return starts, before, keys.view(np.int64)
+
+
 def fit_tables(counts: np.ndarray, dictionary: Dictionary) -> tuple[np.ndarray, np.ndarray]:
     """Probability tables for words and bytes from ``context_counts``.
 
@@ -274,6 +305,32 @@ def context_counts(docs: DataFrame, dictionary) -> np.ndarray:
     return counts
 
 
+def phrase_counts(docs: DataFrame, dictionary) -> DataFrame:
+    """How often each phrase followed the word before it: ``word``, a blank and the phrase's hash, and ``c``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = dictionary.value.numbers.get(END, ESCAPE)
+        for batch in batches:
+            keys = [phrases(dictionary.value.look_up(tokens(text)), end)[2] for text in as_bytes(batch.column("text"))]
+            found, n = np.unique(np.concatenate(keys or [np.empty(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["key", "n"])
+
+    return (docs.select("text").mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("c"))
+            .select(F.concat(F.lit(" "), F.col("key").cast("string")).alias("word"), "c"))
+
+
+def phrase_score(score: Column, spelling: Column, count: Column, of: Column, own: Column, weight: float) -> Column:
+    """log10 probability of a phrase from the mixed one, ``score``, and its ``count`` among ``of`` phrases after the same word.
+
+    ``own`` is 1 for a text that was counted itself, so that no phrase is predicted from
+    its own occurrence. ``spelling`` belongs to words outside the dictionary.
+    """
+    counted = F.when((count > own) & (of > own), (count - own) / (of - own))
+    mixed = score + F.lit(float(np.log10(1 - weight)))
+    other = F.log10(counted * weight) + spelling
+    high = F.greatest(mixed, other)
+    return F.when(counted.isNull(), mixed).otherwise(high + F.log10(1 + F.pow(F.lit(10.0), F.least(mixed, other) - high)))
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) with a model learned where ``training`` holds.
 
@@ -284,7 +341,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     text is an end mark alone. Every row is scored on its own, also if its doc_id is
     NULL or repeated. The executors receive the dictionary and the two
     probability tables, about 55 MB whatever the size of the corpus; counts of
-    rarer words are joined.
+    rarer words and of phrases are joined.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", (~F.coalesce(training, F.lit(False))).alias("held_out"))
     learned = docs.where(~F.col("held_out"))
@@ -299,14 +356,21 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     seen = context_counts(learned, dictionary)
     tables = context.broadcast(fit_tables(seen, frequent))
     del seen
+    counts = counts.unionByName(phrase_counts(learned, dictionary))
+
+    names = ["row", "doc_id", "word", "held_out", "times", "n_tokens", "known", "logs", "score", "size"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_word, by_byte = tables.value
         plus_one = np.append(np.log10(dictionary.value.counts + 1), np.zeros(ESCAPE + 1 - len(dictionary.value.counts)))
+        frequencies = np.zeros(ESCAPE + 1, np.int64)
+        frequencies[:len(dictionary.value.counts)] = dictionary.value.counts
+        end = dictionary.value.numbers.get(END, ESCAPE)
         for batch in batches:
             summaries, rows_of, rare_words, times, spellings = [], [], [], [], []
+            parts = []
             numbers = batch.column("row").to_pylist()
-            for number, text in zip(numbers, as_bytes(batch.column("text"))):
+            for number, text, held_out in zip(numbers, as_bytes(batch.column("text")), batch.column("held_out").to_pylist()):
                 words = tokens(text)
                 ids = dictionary.value.look_up(words)
                 scores, spelling = token_scores(words, ids, by_word, by_byte)
@@ -315,7 +379,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 rare_words += rare
                 times += rare.values()
                 spellings += map(spelling.get, rare)
-                summaries.append((len(words), len(words) - rare.total(), plus_one[ids].sum(), scores.sum(),
+                starts, before, keys = phrases(ids, end)
+                again = np.zeros(len(words))
+                if rare.total() > len(rare):
+                    met = set()
+                    for i in np.flatnonzero(ids == ESCAPE):
+                        again[i] = spelling[words[i]] if words[i] in met else 0
+                        met.add(words[i])
+                parts.append((np.full(len(keys), number), keys, np.full(len(keys), held_out), frequencies[before],
+                              np.add.reduceat(again, starts), np.add.reduceat(scores, starts)))
+                summaries.append((len(words), len(words) - rare.total(), plus_one[ids].sum(), 0.0,
                                   sum(map(len, words)) + len(words) - 1))
             n = len(summaries)
             n_tokens, known, logs, score, size = zip(*summaries) if n else ((),) * 5
@@ -329,18 +402,34 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                  pa.array([0] * n + times, pa.int64()), pa.array([*n_tokens, *rest], pa.int64()),
                  pa.array([*known, *rest], pa.int64()), pa.array([*logs, *rest], pa.float64()),
                  pa.array([*score, *spellings], pa.float64()), pa.array([*size, *rest], pa.int64())],
-                ["row", "doc_id", "word", "held_out", "times", "n_tokens", "known", "logs", "score", "size"])
+                names)
+            if parts:
+                row, key, held_out, of, again, score = map(np.concatenate, zip(*parts))
+                nothing = pa.nulls(len(row), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row), nothing, pc.binary_join_element_wise(pa.scalar(""), pa.array(key).cast(pa.string()), pa.scalar(" ")),
+                     pa.array(held_out), pa.array(np.full(len(row), -1)), nothing, pa.array(of), pa.array(again),
+                     pa.array(score), nothing], names)
 
     parts = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         rows, "row long, doc_id long, word string, held_out boolean, times long, n_tokens long, known long, "
               "logs double, score double, size long")
+    text, rare, phrase = (F.col("times") == 0, F.col("times") > 0, F.col("times") < 0)
     rare_score = rare_word_score(F.col("score"), F.col("c"), rare_tokens, rare_once)
+    own = F.when(F.col("held_out"), 0).otherwise(1)
+    by_weight = [F.sum(F.when(phrase, phrase_score(F.col("score"), F.col("logs"), F.col("c"), F.col("known"), own, weight)))
+                 for weight in PHRASE_WEIGHTS]
+    highest = F.greatest(*[f"by_{k}" for k in range(len(by_weight))])
+    average = F.log10(sum(F.pow(F.lit(10.0), F.col(f"by_{k}") - highest) for k in range(len(by_weight))) / len(by_weight))
     scored = (parts.join(counts, "word", "left").groupBy("row")
               .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-                   (F.max("known") + F.coalesce(F.sum(F.when(F.col("c") > 0, F.col("times"))), F.lit(0))).alias("n_known"),
-                   (F.max("logs") + F.coalesce(F.sum(F.col("times") * F.log10(F.col("c") + 1)), F.lit(0.0))).alias("logs"),
-                   F.sum(F.when(F.col("times") == 0, F.col("score")).otherwise(rare_score)).alias("score"),
-                   F.max("size").alias("size")))
+                   (F.max(F.when(text, F.col("known")))
+                    + F.coalesce(F.sum(F.when(rare & (F.col("c") > 0), F.col("times"))), F.lit(0))).alias("n_known"),
+                   (F.max(F.when(text, F.col("logs")))
+                    + F.coalesce(F.sum(F.when(rare, F.col("times") * F.log10(F.col("c") + 1))), F.lit(0.0))).alias("logs"),
+                   F.coalesce(F.sum(F.when(rare, rare_score)), F.lit(0.0)).alias("rare"),
+                   *[score.alias(f"by_{k}") for k, score in enumerate(by_weight)], F.max("size").alias("size"))
+              .withColumn("score", F.col("rare") + highest + average))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(total["n"] + total["v"] + 1.0))).alias("base_score"),
