@@ -29,6 +29,13 @@ def test_phrases_equal_a_cut_word_by_word():
     assert len(set(keys.values())) == len(keys) > 500
 
 
+def test_phrase_hashes_are_written_alike(spark):
+    keys = [0, 1, -1, 255, -2**63, 2**63 - 1, 1234567890123456789]
+    written = spark.createDataFrame([(k,) for k in keys], "key long").select(mixing_model.phrase_word(F.col("key"))).collect()
+    assert [r[0] for r in written] == mixing_model.phrase_words(np.array(keys)).to_pylist()
+    assert all(r[0].startswith("A") for r in written)
+
+
 @pytest.mark.parametrize("weight", mixing_model.PHRASE_WEIGHTS)
 def test_probabilities_after_a_word_add_up_to_one(spark, weight):
     rows = spark.createDataFrame([(0.2, 1), (0.3, 9), (0.1, None), (0.4, None)], "p double, c long")

@@ -24,6 +24,7 @@ that suits it prevails as the text goes on.
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +33,6 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -305,8 +305,24 @@ def context_counts(docs: DataFrame, dictionary) -> np.ndarray:
     return counts
 
 
+def phrase_words(keys: np.ndarray) -> pa.Array:
+    """Phrase hashes as strings of twelve characters, as ``phrase_word`` writes them.
+
+    They begin with capital letters, which no lower-cased word does.
+    """
+    padded = np.zeros((len(keys), 9), np.uint8)
+    padded[:, 1:] = keys.astype(">i8").view(np.uint8).reshape(-1, 8)
+    offsets = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * 12)
+    return pa.StringArray.from_buffers(len(keys), offsets.buffers()[1], pa.py_buffer(b64encode(padded)))
+
+
+def phrase_word(key: Column) -> Column:
+    """A phrase hash as a string."""
+    return F.base64(F.unhex(F.lpad(F.hex(key), 18, "0")))
+
+
 def phrase_counts(docs: DataFrame, dictionary) -> DataFrame:
-    """How often each phrase followed the word before it: ``word``, a blank and the phrase's hash, and ``c``."""
+    """How often each phrase followed the word before it: ``word``, the hash of both as a string, and ``c``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = dictionary.value.numbers.get(END, ESCAPE)
         for batch in batches:
@@ -315,7 +331,7 @@ def phrase_counts(docs: DataFrame, dictionary) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["key", "n"])
 
     return (docs.select("text").mapInArrow(rows, "key long, n long").groupBy("key").agg(F.sum("n").alias("c"))
-            .select(F.concat(F.lit(" "), F.col("key").cast("string")).alias("word"), "c"))
+            .select(phrase_word(F.col("key")).alias("word"), "c"))
 
 
 def phrase_score(score: Column, spelling: Column, count: Column, of: Column, own: Column, weight: float) -> Column:
@@ -407,7 +423,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 row, key, held_out, of, again, score = map(np.concatenate, zip(*parts))
                 nothing = pa.nulls(len(row), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row), nothing, pc.binary_join_element_wise(pa.scalar(""), pa.array(key).cast(pa.string()), pa.scalar(" ")),
+                    [pa.array(row), nothing, phrase_words(key),
                      pa.array(held_out), pa.array(np.full(len(row), -1)), nothing, pa.array(of), pa.array(again),
                      pa.array(score), nothing], names)
 
