@@ -1,6 +1,6 @@
 """Every batch job against its plain-SQL statement, run by DuckDB on the same files.
 
-Runs on the sf0.01 sample and on the small table copy with extra NULLs,
+Runs on the sf0.01 sample (trials: sf0.1) and on the small table copy with extra NULLs,
 repeated rows and repeated keys.
 """
 
@@ -49,10 +49,6 @@ JOBS = [
     ("store_pair_distances", store_panel.store_pair_distances, store_panel.STORE_PAIR_DISTANCES_SQL),
     ("store_nearest_neighbours", store_panel.store_nearest_neighbours,
      store_panel.STORE_NEAREST_NEIGHBOURS_SQL),
-    ("aa_trial_grid", aa_design.aa_trial_grid, aa_design.AA_TRIAL_GRID_SQL),
-    ("aa_sampled_stores", aa_design.aa_sampled_stores, aa_design.AA_SAMPLED_STORES_SQL),
-    ("aa_random_groups", aa_design.aa_random_groups, aa_design.AA_RANDOM_GROUPS_SQL),
-    ("aa_random_std_theory", aa_design.aa_random_std_theory, aa_design.AA_RANDOM_STD_THEORY_SQL),
     ("loyal_customer_profile", customer_profile.loyal_customer_profile,
      customer_profile.LOYAL_CUSTOMER_PROFILE_SQL),
     ("enriched_loyalty_receipts", customer_profile.enriched_loyalty_receipts,
@@ -86,6 +82,14 @@ JOBS = [
     ("closed_store_migration", store_events.closed_store_migration, store_events.CLOSED_STORE_MIGRATION_SQL),
 ]
 
+# The smaller sample has too few active stores for any trial.
+TRIAL_JOBS = [
+    ("aa_trial_grid", aa_design.aa_trial_grid, aa_design.AA_TRIAL_GRID_SQL),
+    ("aa_sampled_stores", aa_design.aa_sampled_stores, aa_design.AA_SAMPLED_STORES_SQL),
+    ("aa_random_groups", aa_design.aa_random_groups, aa_design.AA_RANDOM_GROUPS_SQL),
+    ("aa_random_std_theory", aa_design.aa_random_std_theory, aa_design.AA_RANDOM_STD_THEORY_SQL),
+]
+
 ODD_DIR = os.path.join(data_root(), "odd")
 
 
@@ -95,6 +99,13 @@ def test_job_equals_sql_sf001(spark, sf01, duck01, name, job, sql):
     assert ok, msg
 
 
+@pytest.mark.parametrize("name,job,sql", TRIAL_JOBS, ids=[j[0] for j in TRIAL_JOBS])
+def test_trials_equal_sql(spark, sf1, name, job, sql):
+    expected = duckdb_views(sf1).sql(sql).fetchall()
+    ok, msg = compare(job(spark, sf1).collect(), expected)
+    assert ok and expected, msg
+
+
 @pytest.fixture(scope="module")
 def duck_odd():
     if not os.path.isdir(ODD_DIR):
