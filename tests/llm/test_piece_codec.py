@@ -45,6 +45,14 @@ def test_documents(spark, codec, tmp_path):
     assert piece_codec.encode_texts(docs.limit(0), MODEL).count() == 0
 
 
+def test_missing_ids_are_an_empty_text(spark):
+    rows = spark.createDataFrame([(1, None), (2, [259, 29916]), (3, []), (4, None), (5, [259, 29891])], "doc_id int, ids array<int>").coalesce(1)
+    found = {r.doc_id: (r.ids, r.decoded, r.decoded_alike) for r in piece_codec.decode_ids(rows, MODEL).collect()}
+    assert [found[i][1] for i in (1, 3, 4)] == ["", "", ""] and found[1][0] is None
+    assert found[2][1].strip() and found[5][1].strip() and found[2][1] != found[5][1]
+    assert all(alike for _, _, alike in found.values())
+
+
 def test_forgets_words_beyond_the_limit(codec, monkeypatch):
     monkeypatch.setattr(piece_codec, "MOST_WORDS", 2)
     text = "some few words that come again: some few words"

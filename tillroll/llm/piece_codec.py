@@ -179,7 +179,9 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
     text. NULL stands for no ids, which give an empty text.
     """
     def convert(codec: PieceCodec, ids: pa.Array) -> list[pa.Array]:
-        ids = [i or [] for i in ids.to_pylist()]
+        # Through numpy, which makes Python numbers many times faster than Arrow does.
+        flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+        ids = [flat[start:end].tolist() for start, end in zip([0, *ends], ends)]
         found = [codec.decode(i) for i in ids]
         alike = [a == b for a, b in zip(found, codec.library.decode(ids, num_threads=1))]
         return [pa.array(found, pa.string()), pa.array(alike)]
