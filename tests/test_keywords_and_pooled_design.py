@@ -91,6 +91,19 @@ def test_pooled_design_uses_every_subject(spark, sf01):
         assert row.std == pytest.approx(values.std(), rel=1e-9, abs=1e-6)
 
 
+def test_pooled_comparison_leaves_out_stores_with_an_unknown_week(spark, scratch):
+    weeks = [dt.date(2020, 2, 24) + dt.timedelta(weeks=w) for w in range(10)]
+    receipts = [(s * 100 + w, s, day, None, Decimal(s * s + w), TS) for s in range(1, 12) for w, day in enumerate(weeks)]
+    unknown = [(1200 + w, 12, day, None, Decimal(5) if w else None, TS) for w, day in enumerate(weeks)]
+    found = []
+    for name, rows in (("known", receipts), ("all", receipts + unknown)):
+        spark.createDataFrame(rows, RECEIPTS).write.parquet(f"{scratch}/{name}/receipts.parquet")
+        spark.createDataFrame([(s, "D", "North", s) for s in range(1, 13)], STORES).write.parquet(f"{scratch}/{name}/stores.parquet")
+        found.append(sorted(tuple(r) for r in aa_design.aa_design_comparison_by_format(spark, f"{scratch}/{name}").collect()))
+    assert [r[:2] for r in found[0]] == [("nearest", 5), ("random", 5)]
+    assert found[1] == [pytest.approx(r) for r in found[0]]
+
+
 def test_minimum_detectable_effect_by_hand(spark):
     """z(0.975) + z(0.8) = 1.959964 + 0.841621 = 2.801585 times the population std."""
     outcomes = spark.createDataFrame(

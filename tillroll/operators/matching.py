@@ -58,6 +58,15 @@ def require_complete(matrix: DataFrame) -> DataFrame:
     return matrix.where(F.when(incomplete, F.raise_error(F.lit(PANEL_INCOMPLETE)).cast("boolean")).otherwise(True))
 
 
+def complete_stores(panel: DataFrame) -> DataFrame:
+    """The rows of the stores whose revenue is known in every week.
+
+    One unknown week leaves a store's mean and all its distances undefined.
+    """
+    unknown = F.count_if(F.col("total_rto").isNull()).over(Window.partitionBy("store_id"))
+    return panel.withColumn("_unknown", unknown).where(F.col("_unknown") == 0).drop("_unknown")
+
+
 def control_pool(stores: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``stores`` that are in ``group`` and those outside it, by ``store_id``.
 

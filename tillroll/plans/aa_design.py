@@ -33,6 +33,7 @@ from tillroll.operators.experiments import (
 )
 from tillroll.operators.matching import (
     PANEL_INCOMPLETE,
+    complete_stores,
     greedy_matching,
     neighbour_lists,
     pair_distances,
@@ -227,11 +228,12 @@ def aa_design_comparison_by_format(spark: SparkSession, tables_dir: str) -> Data
     One federal subject often has too few active stores for the larger groups
     (two disjoint groups of k need 2k stores); pooling the format's stores
     across subjects gives the study a larger population with the same design.
+    Among so many stores some have a week in which no receipt has a total; as
+    they can be neither compared nor matched, both designs draw from the others.
     """
-    trials = trials_from_tables(read_from_folder(spark, tables_dir, "receipts"),
-                                read_from_folder(spark, tables_dir, "stores"),
-                                AADesign(subject=None), check_complete=True)
-    return aa_summary(trials.differences())
+    panel = build_store_week_panel(read_from_folder(spark, tables_dir, "receipts"),
+                                   read_from_folder(spark, tables_dir, "stores"), subject=None)
+    return aa_summary(AATrials(complete_stores(panel), AADesign(subject=None), check_complete=True).differences())
 
 
 def aa_minimum_detectable_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
