@@ -60,3 +60,8 @@ def compare(spark_rows, sql_rows, digits: int = 9) -> tuple[bool, str]:
     only_b = list((b - a).elements())[:3]
     return False, (f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
                    f"only in spark {only_a}; only in sql {only_b}")
+
+
+def plan_of(df) -> str:
+    """Spark's plan of ``df`` as text, the result first and what it reads last."""
+    return df._jdf.queryExecution().executedPlan().toString()
