@@ -5,6 +5,7 @@ from __future__ import annotations
 from compare import plan_of
 from tillroll.operators.aggregates import deal_out
 from tillroll.operators.quality import repeated_rows
+from tillroll.plans.store_events import missing_sales
 from tillroll.sources import RECEIPT_LINES
 
 
@@ -17,3 +18,9 @@ def test_tasks_follow_the_number_of_rows(spark):
 def test_repeated_rows_are_counted_after_the_shuffle(spark):
     plan = plan_of(repeated_rows(spark.createDataFrame([], RECEIPT_LINES)))
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_daily_sales_are_summed_after_the_shuffle(spark):
+    plan = plan_of(missing_sales(spark.createDataFrame([], RECEIPT_LINES)))
+    below = plan[plan.index("partial_sum("):]
+    assert below.index("Exchange") < below.index("Scan")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import date_lit, has_loyalty_card, in_half_open_range
+from tillroll.operators.aggregates import deal_out
 from tillroll.sources import read_from_folder
 
 START, END = "2018-12-03", "2020-06-29"
@@ -30,10 +31,13 @@ def missing_sales(lines: DataFrame, start=START, end=END, missed_days: int = MIS
     (trading days between them), expected_days (n_days times the rate) and lost_rto (expected_days
     times its mean revenue on a day with sales).
     """
-    sales = (lines.where(in_half_open_range("rtl_txn_dt", start, end) & (F.col("turnover_no_vat_amt") > 0) & F.col("store_id").isNotNull())
-             .groupBy("store_id", "plu_id", F.col("rtl_txn_dt").alias("last_sale")).agg(F.sum("turnover_no_vat_amt").alias("rto")))
+    sold = (lines.where(in_half_open_range("rtl_txn_dt", start, end) & (F.col("turnover_no_vat_amt") > 0) & F.col("store_id").isNotNull())
+            .select("store_id", "plu_id", F.col("rtl_txn_dt").alias("last_sale"), "turnover_no_vat_amt"))
+    # A store seldom sells a product twice a day, so sums before the shuffle would only fill the reading tasks' memory.
+    key = ["store_id", "plu_id", "last_sale"]
+    sales = deal_out(sold, lines.count(), *key).groupBy(*key).agg(F.sum("turnover_no_vat_amt").alias("rto"))
     by_date, store = Window.partitionBy("store_id").orderBy("last_sale"), Window.partitionBy("store_id")
-    days = (sales.select("store_id", "last_sale").distinct().withColumn("day", F.row_number().over(by_date))
+    days = (sold.select("store_id", "last_sale").distinct().withColumn("day", F.row_number().over(by_date))
             .withColumn("days", F.count("*").over(store)))
     product = Window.partitionBy("store_id", "plu_id")
     following = product.orderBy("last_sale")
