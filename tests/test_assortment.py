@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from compare import plan_of
 from tillroll.plans import assortment, trusted_sales
 from tillroll.sources import read_from_folder
 
@@ -18,6 +20,14 @@ def test_parts_of_large_baskets_give_the_same_pairs(spark, sf01):
     assert {tuple(r) for r in assortment.frequent_pairs(lines, basket_part=3).collect()} == {tuple(r) for r in whole.collect()}
 
 
+def test_more_pairs_are_formed_in_more_tasks(spark):
+    lines = spark.createDataFrame([(b, p) for b in range(12) for p in range(20)], "rtl_txn_id long, plu_id long")
+    pairs = assortment.frequent_pairs(lines, task_pairs=100)
+    # 12 baskets of 20 * 20 / 2 pairs
+    assert len(re.findall(r"Exchange hashpartitioning\(rtl_txn_id#\d+L, part#\d+L, 24\)", plan_of(pairs))) == 2
+    assert {(r.plu_a, r.plu_b, r.n_both) for r in pairs.collect()} == {(a, b, 12) for b in range(20) for a in range(b)}
+
+
 def test_total_before_over_many_ranges(spark):
     rows = [(i, Decimal(i * 7919 % 500 - 20)) for i in range(3000)]
     found = assortment.with_total_before(spark.createDataFrame(rows, "id long, v decimal(28,2)"), "v", "id", "before").collect()
