@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import mixing_model
+from tillroll.llm.text import text_pieces
 
 
 def test_phrases_equal_a_cut_word_by_word():
@@ -51,3 +53,24 @@ def test_a_text_is_predicted_by_others_but_not_by_itself(spark):
     bits = {r.doc_id: r.bits_per_byte for r in mixing_model.score_texts(docs, F.col("doc_id") != 41).collect()}
     twice = {0, 40, 41}
     assert max(bits[i] for i in twice) < 0.5 * min(bits[i] for i in range(1, 40))
+
+
+def test_rows_of_many_texts_leave_a_task_in_small_batches(spark, monkeypatch):
+    text = " ".join(f"w{k % 97}" for k in range(2_000))
+    docs = spark.createDataFrame([(k, text) for k in range(20)], "doc_id long, text string")
+    tasks, run = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, task, *rest: tasks.append(task) or run(df, task, *rest))
+    mixing_model.score_texts(docs, F.lit(True))
+    n = 2_000
+    batch = pa.RecordBatch.from_pydict({"row": [*range(n)], "doc_id": [*range(n)], "text": [None, *[text] * (n - 1)],
+                                        "held_out": [False] * n})
+    made = [b.num_rows for b in tasks[-1](iter([batch]))]
+    assert sum(made) > 5 * max(made)
+
+
+def test_pieces_hold_all_rows_in_order():
+    texts = ["a" * 30, None, "b" * 250, "", *["c" * 40] * 9]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(rows, pa.string())}) for rows in (texts, [], [None])]
+    pieces = [piece.column("text").to_pylist() for piece in text_pieces(iter(batches), 100)]
+    assert [text for piece in pieces for text in piece] == [*texts, None]
+    assert all(len(piece) == 1 or sum(len(text or "") for text in piece[1:]) < 100 for piece in pieces)
