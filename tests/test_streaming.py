@@ -4,6 +4,8 @@ from its saved progress halfway through."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillroll.plans.store_panel import build_store_week_panel
 from tillroll.plans.weekly_mart import build_weekly_category_mart
 from tillroll.sources import read_from_folder
 from tillroll.streaming.mart_stream import read_mart_changes, read_weekly_mart, start_weekly_mart_stream
-from tillroll.streaming.panel_stream import read_store_week_panel, start_store_week_panel_stream
+from tillroll.streaming.panel_stream import STATE_PARTITIONS, read_store_week_panel, start_store_week_panel_stream
 
 
 def deliver(df, landing, quarters):
@@ -45,6 +47,20 @@ def test_panel_stream_with_restart(spark, sf01, scratch):
     assert ok, msg
 
 
+def test_panel_state_has_few_partitions(spark, sf01, scratch):
+    read_from_folder(spark, sf01, "receipts").limit(100).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    try:
+        start_store_week_panel_stream(spark, f"{scratch}/landing", read_from_folder(spark, sf01, "stores"),
+                                      f"{scratch}/stream").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in Path(f"{scratch}/stream/checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(partitions) <= STATE_PARTITIONS
+
+
 def test_mart_stream_with_restart(spark, sf01, scratch):
     tables = {t: read_from_folder(spark, sf01, t) for t in ("receipt_lines", "receipts", "stores", "products")}
     quarters = load_quarters(tables["receipts"], tables["receipt_lines"])

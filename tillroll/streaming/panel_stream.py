@@ -15,6 +15,7 @@ replayed batch id that is already committed is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.aggregates import active_store_weeks, store_week_revenue
@@ -30,6 +31,10 @@ from tillroll.plans.store_panel import (
 )
 from tillroll.sources import RECEIPTS
 
+# Most partitions of the stream's state, which is small. In every trigger each one sends
+# metrics to Spark's driver, the more the more partitions there are.
+STATE_PARTITIONS = 8
+
 
 class PanelBatchWriter:
     """``foreachBatch`` handler committing the panel snapshot of each trigger."""
@@ -57,7 +62,7 @@ def start_store_week_panel_stream(spark: SparkSession, receipts_path: str, store
     """Start the stream; with ``available_now`` it stops once the source is drained."""
     receipts = (spark.readStream.schema(RECEIPTS).option("maxFilesPerTrigger", max_files_per_trigger)
                 .parquet(receipts_path))
-    cells = store_week_revenue(panel_rows(receipts, stores, start, end, unit_format, subject))
+    cells = store_week_revenue(panel_rows(receipts, F.broadcast(stores), start, end, unit_format, subject))
     writer = PanelBatchWriter(f"{state_path}/panel", weeks_num,
                               {"start": start, "end": end, "format": unit_format, "subject": subject})
     CommitLog(spark, writer.state_path, writer.parameters).records()  # refuses state of other parameters
@@ -65,7 +70,12 @@ def start_store_week_panel_stream(spark: SparkSession, receipts_path: str, store
               .foreachBatch(writer)
               .option("checkpointLocation", f"{state_path}/checkpoint"))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 minute")
-    return stream.start()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:
+        return stream.start()  # the stream keeps the settings it starts with
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def read_store_week_panel(spark: SparkSession, state_path: str) -> DataFrame:
